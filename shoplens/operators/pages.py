@@ -61,7 +61,7 @@ def bounce_summary(landed: DataFrame, by: str = "landing_page") -> DataFrame:
     )
 
 
-def step_flags(hits: DataFrame, steps: dict[str, str], suffix: str) -> list[Column]:
+def step_flags(steps: dict[str, str], suffix: str = "") -> list[Column]:
     """Aggregates: 1 if any hit of the group has the step's exact URL, else 0 (order does not matter)."""
     return [
         F.coalesce(F.max(F.when(F.col(URL) == url, 1)), F.lit(0)).alias(f"{name}{suffix}")
