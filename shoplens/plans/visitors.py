@@ -1 +1,129 @@
-"""placeholder"""
+"""Repeat visitors: repeat-session histogram, new-to-repeat session pairs and time to the second visit.
+
+A new visit's repeats are the same visitor's repeat visits with a larger session id in the window. They
+are matched with an inner equi-join on the visitor plus the id inequality, which adaptive execution can
+split when one visitor is very busy; visits without a repeat are added back from a per-visitor aggregate
+rather than through an outer join whose preserved side could not be split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.functions.expressions import half_open, rate
+from shoplens.plans import sqltext as q
+from shoplens.sources.tables import ShopTables, load_shop
+
+
+def _window(t: ShopTables) -> DataFrame:
+    return t.sessions.where(half_open("created_at", "2014-01-01", "2014-11-01"))
+
+
+def _new_and_repeats(t: ShopTables):
+    w = _window(t)
+    new = w.where(F.col("is_repeat_session") == 0).select(
+        "user_id", F.col("website_session_id").alias("new_session_id"), F.col("created_at").alias("new_session_created_at")
+    )
+    repeats = w.where(F.col("is_repeat_session") == 1).select(
+        "user_id",
+        F.col("website_session_id").alias("repeat_session_id"),
+        F.col("created_at").alias("repeat_session_created_at"),
+    )
+    return new, repeats
+
+
+def _matched_pairs(new: DataFrame, repeats: DataFrame) -> DataFrame:
+    return new.join(repeats, "user_id").where(F.col("repeat_session_id") > F.col("new_session_id"))
+
+
+def repeat_session_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by their number of repeat sessions in 2014 before November."""
+    per_user = _window(load_shop(spark, tables_dir)).groupBy("user_id").agg(
+        F.sum("is_repeat_session").cast("long").alias("repeat_sessions")
+    )
+    return per_user.groupBy("repeat_sessions").agg(F.count("*").alias("users"))
+
+
+REPEAT_SESSION_HISTOGRAM_SQL = f"""
+WITH u AS (SELECT user_id, SUM(is_repeat_session) AS repeat_sessions FROM website_sessions
+           WHERE created_at >= {q.ts('2014-01-01')} AND created_at < {q.ts('2014-11-01')} GROUP BY 1)
+SELECT repeat_sessions, COUNT(DISTINCT user_id) AS users FROM u GROUP BY 1
+"""
+
+_PAIRS = f"""w AS (SELECT * FROM website_sessions WHERE created_at >= {q.ts('2014-01-01')} AND created_at < {q.ts('2014-11-01')}),
+pr AS (SELECT n.user_id, n.website_session_id AS new_session_id, n.created_at AS new_session_created_at,
+         r.website_session_id AS repeat_session_id, r.created_at AS repeat_session_created_at
+       FROM w n LEFT JOIN w r ON r.user_id = n.user_id AND r.is_repeat_session = 1
+         AND r.website_session_id > n.website_session_id
+       WHERE n.is_repeat_session = 0),
+gap AS (SELECT user_id, new_session_id,
+          date_diff('day', CAST(MIN(new_session_created_at) AS DATE), CAST(MIN(repeat_session_created_at) AS DATE)) AS days
+        FROM pr WHERE repeat_session_id IS NOT NULL GROUP BY 1, 2)"""
+
+
+def new_repeat_session_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new 2014 session (before November) with each later repeat session of its user (NULL if none)."""
+    new, repeats = _new_and_repeats(load_shop(spark, tables_dir))
+    pairs = _matched_pairs(new, repeats)
+    last_repeat = repeats.groupBy("user_id").agg(F.max("repeat_session_id").alias("last_repeat_id"))
+    lonely = (
+        new.join(last_repeat, "user_id", "left")
+        .where(F.col("last_repeat_id").isNull() | (F.col("last_repeat_id") < F.col("new_session_id")))
+        .select(
+            "user_id",
+            "new_session_id",
+            "new_session_created_at",
+            F.lit(None).cast("long").alias("repeat_session_id"),
+            F.lit(None).cast("timestamp_ntz").alias("repeat_session_created_at"),
+        )
+    )
+    cols = ["user_id", "new_session_id", "new_session_created_at", "repeat_session_id", "repeat_session_created_at"]
+    return pairs.select(*cols).unionByName(lonely)
+
+
+NEW_REPEAT_SESSION_PAIRS_SQL = f"""
+WITH {_PAIRS}
+SELECT * FROM pr
+"""
+
+
+def _gaps(t: ShopTables) -> DataFrame:
+    new, repeats = _new_and_repeats(t)
+    first = _matched_pairs(new, repeats).groupBy("user_id", "new_session_id", "new_session_created_at").agg(
+        F.min("repeat_session_created_at").alias("second_at")
+    )
+    return first.select(
+        "user_id", F.datediff(F.to_date("second_at"), F.to_date("new_session_created_at")).alias("days_first_to_second_session")
+    )
+
+
+def days_to_second_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days from each new 2014 session to its user's earliest later repeat (users who return only)."""
+    return _gaps(load_shop(spark, tables_dir))
+
+
+DAYS_TO_SECOND_SESSION_SQL = f"""
+WITH {_PAIRS}
+SELECT user_id, CAST(days AS INTEGER) AS days_first_to_second_session FROM gap
+"""
+
+
+def days_to_second_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean (4 decimals), shortest and longest gap from first to second session; one row."""
+    gaps = _gaps(load_shop(spark, tables_dir))
+    d = F.col("days_first_to_second_session")
+    sums = gaps.agg(F.sum(d).alias("total"), F.count(d).alias("n"), F.min(d).alias("lo"), F.max(d).alias("hi"))
+    return sums.select(
+        rate("total", "n").alias("avg_days_first_to_second"),
+        F.col("lo").alias("min_days_first_to_second"),
+        F.col("hi").alias("max_days_first_to_second"),
+    )
+
+
+DAYS_TO_SECOND_SUMMARY_SQL = f"""
+WITH {_PAIRS}
+SELECT {q.rate('SUM(days)', 'COUNT(days)')} AS avg_days_first_to_second,
+  CAST(MIN(days) AS INTEGER) AS min_days_first_to_second, CAST(MAX(days) AS INTEGER) AS max_days_first_to_second
+FROM gap
+"""
