@@ -37,12 +37,23 @@ def check_schema(name: str, actual, declared) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema; raise ``SchemaMismatch`` on any difference."""
+# (application id, path) pairs whose file schema was already checked in this process.
+_CHECKED: set[tuple[str, str]] = set()
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, recheck: bool = False) -> DataFrame:
+    """Read one raw table with its declared schema; raise ``SchemaMismatch`` on any difference.
+
+    The files' own schema is checked once per application and path (reading it costs a small Spark job);
+    the returned DataFrame always scans with the declared schema, so no inference runs per report.
+    """
     declared = SHOP_SCHEMAS[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
-    check_schema(name, df.schema, declared)
-    return df.select(*[f.name for f in declared.fields])
+    path = table_path(tables_dir, name)
+    key = (spark.sparkContext.applicationId, path)
+    if recheck or key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
+    return spark.read.schema(declared).parquet(path)
 
 
 def normalise(name: str, df: DataFrame) -> DataFrame:
