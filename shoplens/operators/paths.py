@@ -48,9 +48,13 @@ def with_followed(anchors: DataFrame, pageviews: DataFrame, step_urls: dict[str,
 
 
 def next_page(anchors: DataFrame, pageviews: DataFrame, by: list[str]) -> DataFrame:
-    """Anchors with ``next_url``: URL of the visit's smallest hit id above ``anchor_id`` (NULL if none)."""
-    keys = [SESSION, *by]
-    hits = hits_of(pageviews, anchors.select(SESSION).distinct()).select(SESSION, HIT, URL)
-    later = hits.join(anchors.select(*keys, "anchor_id"), SESSION).where(F.col(HIT) > F.col("anchor_id"))
+    """Anchors with ``next_url``: URL of the visit's smallest hit id above ``anchor_id`` (NULL if none).
+
+    The inner join restricts hits to anchored visits by itself; joining the result back on the same key
+    columns (anchor id included) lets the plan reuse the anchors' exchange instead of recomputing it.
+    """
+    keys = [SESSION, *by, "anchor_id"]
+    anchored = anchors.select(*keys)
+    later = pageviews.select(SESSION, HIT, URL).join(anchored, SESSION).where(F.col(HIT) > F.col("anchor_id"))
     nxt = later.groupBy(*keys).agg(F.min_by(URL, HIT).alias("next_url"))
-    return anchors.join(nxt, keys, "left")
+    return anchored.join(nxt, keys, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.plans import experiments, funnels, pages, paths, products, seasonality, traffic, visitors
-from shoplens.sources.schemas import SHOP_SCHEMAS
+from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
 from shoplens.sources.storage import job_dir, table_exists
 from shoplens.sources.tables import load_shop, normalise, read_table, table_path
 
@@ -49,6 +49,21 @@ def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_tables(spark, tables_dir, job_dir(spark, "clean", tables_dir))
 
 
+def _load_shop_tables_sql() -> str:
+    parts = []
+    for name, schema in SHOP_SCHEMAS.items():
+        text = set(TEXT_COLUMNS.get(name, ()))
+        cols = ", ".join(f"lower(trim({f.name}))" if f.name in text else f.name for f in schema.fields)
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_in, "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT {cols} FROM {name}) d) AS rows_out"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_SHOP_TABLES_SQL = _load_shop_tables_sql()
+
+
 # ----------------------------------------------------------------------------------------------------
 # Key checks
 
@@ -294,6 +309,17 @@ USERS = [
 ]
 
 
+def report_counts_sql(reports: list[Report]) -> str:
+    """DuckDB statement of a report job's result: each report's row count from its own statement."""
+    import sys
+
+    parts = []
+    for report in reports:
+        sql = getattr(sys.modules[report.__module__], f"{report.__name__.upper()}_SQL")
+        parts.append(f"SELECT '{report.__name__}' AS report, (SELECT COUNT(*) FROM ({sql}) x) AS row_count")
+    return "\nUNION ALL\n".join(parts)
+
+
 def write_reports(spark: SparkSession, tables_dir: str, reports: list[Report], out_dir: str) -> DataFrame:
     """Write each report to ``<out_dir>/<report name>`` (replacing earlier output); return (report, row_count)."""
     counts = []
@@ -342,3 +368,13 @@ def product_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat-visitor histogram, new-to-repeat pairs and time to the second session (4 tables)."""
     return write_reports(spark, tables_dir, USERS, job_dir(spark, "user_reports", tables_dir))
+
+
+MID_COURSE_REPORTS_SQL = report_counts_sql(MID_COURSE)
+FINAL_PROJECT_REPORTS_SQL = report_counts_sql(FINAL_PROJECT)
+TRAFFIC_SOURCE_REPORTS_SQL = report_counts_sql(TRAFFIC_SOURCES)
+SEASONALITY_REPORTS_SQL = report_counts_sql(SEASONALITY)
+LANDING_PAGE_REPORTS_SQL = report_counts_sql(LANDING_PAGES)
+FUNNEL_REPORTS_SQL = report_counts_sql(FUNNELS)
+PRODUCT_REPORTS_SQL = report_counts_sql(PRODUCTS)
+USER_REPORTS_SQL = report_counts_sql(USERS)

@@ -1,10 +1,5 @@
-"""Repeat visitors: repeat-session histogram, new-to-repeat session pairs and time to the second visit.
-
-A new visit's repeats are the same visitor's repeat visits with a larger session id in the window. They
-are matched with an inner equi-join on the visitor plus the id inequality, which adaptive execution can
-split when one visitor is very busy; visits without a repeat are added back from a per-visitor aggregate
-rather than through an outer join whose preserved side could not be split.
-"""
+"""Repeat visitors in 2014 before November: repeat-session histogram, new-to-repeat session pairs and
+time to the second visit (see ``operators.visitors`` for the skew-safe matching)."""
 
 from __future__ import annotations
 
@@ -12,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import half_open, rate
+from shoplens.operators.visitors import first_return_gaps, repeat_pairs
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
 
@@ -20,23 +16,6 @@ def _window(t: ShopTables) -> DataFrame:
     return t.sessions.where(half_open("created_at", "2014-01-01", "2014-11-01"))
 
 
-def _new_and_repeats(t: ShopTables):
-    w = _window(t)
-    new = w.where(F.col("is_repeat_session") == 0).select(
-        "user_id", F.col("website_session_id").alias("new_session_id"), F.col("created_at").alias("new_session_created_at")
-    )
-    repeats = w.where(F.col("is_repeat_session") == 1).select(
-        "user_id",
-        F.col("website_session_id").alias("repeat_session_id"),
-        F.col("created_at").alias("repeat_session_created_at"),
-    )
-    return new, repeats
-
-
-def _matched_pairs(new: DataFrame, repeats: DataFrame) -> DataFrame:
-    return new.join(repeats, "user_id").where(F.col("repeat_session_id") > F.col("new_session_id"))
-
-
 def repeat_session_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users by their number of repeat sessions in 2014 before November."""
     per_user = _window(load_shop(spark, tables_dir)).groupBy("user_id").agg(
@@ -64,22 +43,7 @@ gap AS (SELECT user_id, new_session_id,
 
 def new_repeat_session_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each new 2014 session (before November) with each later repeat session of its user (NULL if none)."""
-    new, repeats = _new_and_repeats(load_shop(spark, tables_dir))
-    pairs = _matched_pairs(new, repeats)
-    last_repeat = repeats.groupBy("user_id").agg(F.max("repeat_session_id").alias("last_repeat_id"))
-    lonely = (
-        new.join(last_repeat, "user_id", "left")
-        .where(F.col("last_repeat_id").isNull() | (F.col("last_repeat_id") < F.col("new_session_id")))
-        .select(
-            "user_id",
-            "new_session_id",
-            "new_session_created_at",
-            F.lit(None).cast("long").alias("repeat_session_id"),
-            F.lit(None).cast("timestamp_ntz").alias("repeat_session_created_at"),
-        )
-    )
-    cols = ["user_id", "new_session_id", "new_session_created_at", "repeat_session_id", "repeat_session_created_at"]
-    return pairs.select(*cols).unionByName(lonely)
+    return repeat_pairs(_window(load_shop(spark, tables_dir)))
 
 
 NEW_REPEAT_SESSION_PAIRS_SQL = f"""
@@ -89,13 +53,7 @@ SELECT * FROM pr
 
 
 def _gaps(t: ShopTables) -> DataFrame:
-    new, repeats = _new_and_repeats(t)
-    first = _matched_pairs(new, repeats).groupBy("user_id", "new_session_id", "new_session_created_at").agg(
-        F.min("repeat_session_created_at").alias("second_at")
-    )
-    return first.select(
-        "user_id", F.datediff(F.to_date("second_at"), F.to_date("new_session_created_at")).alias("days_first_to_second_session")
-    )
+    return first_return_gaps(_window(t)).select("user_id", "days_first_to_second_session")
 
 
 def days_to_second_session(spark: SparkSession, tables_dir: str) -> DataFrame:
