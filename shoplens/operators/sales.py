@@ -22,10 +22,5 @@ def orders_by_id(orders: DataFrame) -> DataFrame:
     )
 
 
-def unique_refunds(refunds: DataFrame) -> DataFrame:
-    """Refunds with redelivered copies (equal refund id) kept once."""
-    return refunds.dropDuplicates(["order_item_refund_id"])
-
-
 def margin(price: str = "price_usd", cost: str = "cogs_usd"):
     return F.col(price) - F.col(cost)

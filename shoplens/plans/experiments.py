@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import before, between_closed, between_open, rate
 from shoplens.operators.facts import SESSION, attach_orders, unique_orders
-from shoplens.operators.pages import HIT, URL, bounce_summary, first_hit_id, landings, unique_hits
+from shoplens.operators.pages import HIT, URL, bounce_summary, first_hit_id, landings
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
 
@@ -215,7 +215,7 @@ def _billing_test_hits(t: ShopTables) -> DataFrame:
     hits = pv.where(
         F.col(URL).isin(CONTROL_BILLING, VARIANT_BILLING) & (F.col(HIT) >= start) & before("created_at", "2012-11-10")
     )
-    return unique_hits(hits).select(HIT, SESSION, F.col(URL).alias("billing_version_seen"))
+    return t.without_copies("website_pageviews", hits).select(HIT, SESSION, F.col(URL).alias("billing_version_seen"))
 
 
 _BILLING_TEST_HITS = f"""{q.PAGEVIEWS}, {q.ORDERS},

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import between_closed, between_open, first_match, flag, rate
-from shoplens.operators.pages import SESSION, URL, hits_of, step_flags, unique_hits
+from shoplens.operators.pages import SESSION, URL, hits_of, step_flags
 from shoplens.operators.paths import anchor_bounds, with_followed
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
@@ -80,7 +80,7 @@ def funnel_pageview_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct hit of the August 2012 gsearch nonbrand sessions, flagged by funnel step."""
     t = load_shop(spark, tables_dir)
     cohort = _august_cohort(t).select(SESSION)
-    hits = unique_hits(hits_of(t.pageviews, cohort)).select(SESSION, URL, F.col("created_at").alias("pageview_created_at"))
+    hits = t.without_copies("website_pageviews", hits_of(t.pageviews, cohort)).select(SESSION, URL, F.col("created_at").alias("pageview_created_at"))
     rows = cohort.join(hits, SESSION, "left")
     return rows.select(
         SESSION, URL, "pageview_created_at", *[flag(F.col(URL) == u).alias(f"{n}_page") for n, u in FUNNEL_STEPS.items()]

@@ -16,7 +16,7 @@ from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.plans import experiments, funnels, pages, paths, products, seasonality, traffic, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
 from shoplens.sources.storage import job_dir, table_exists
-from shoplens.sources.tables import load_shop, normalise, read_table, table_path
+from shoplens.sources.tables import load_shop, mark_cleaned, normalise, read_table, table_path
 
 # Tables whose promised unique first column rules out exact repeats; the others may hold redelivered rows.
 REPEATABLE_TABLES = ("website_pageviews", "order_item_refunds")
@@ -29,6 +29,9 @@ REPEATABLE_TABLES = ("website_pageviews", "order_item_refunds")
 def clean_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Read the six raw tables strictly, normalise text, keep exact repeats once, write ``<out_dir>/<name>.parquet``.
 
+    The written tables carry a cleaned mark in their Parquet schema, so reports reading ``out_dir`` skip
+    normalisation and de-duplication and push text predicates into the scan.
+
     Returns (table_name, rows_in, rows_out). Row counts come from Parquet metadata of the input and of the
     written files, so they cost no extra pass over the data.
     """
@@ -39,7 +42,7 @@ def clean_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
         if name in REPEATABLE_TABLES:
             cleaned = cleaned.distinct()
         target = table_path(out_dir, name)
-        cleaned.write.mode("overwrite").parquet(target)
+        mark_cleaned(cleaned).write.mode("overwrite").parquet(target)
         counts.append((name, raw.count(), spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "table_name string, rows_in bigint, rows_out bigint")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import clean_text
 from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
@@ -37,8 +38,22 @@ def check_schema(name: str, actual, declared) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# (application id, path) pairs whose file schema was already checked in this process.
-_CHECKED: set[tuple[str, str]] = set()
+# Column metadata that the cleaning load puts on a table's first column: text is normalised and exact
+# repeats are removed, so readers may skip both steps and let text predicates reach the Parquet scan.
+CLEANED_MARK = "shoplens.cleaned"
+
+# (application id, path) -> whether the files carry CLEANED_MARK, for paths already checked in this process.
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
+def is_cleaned(schema) -> bool:
+    return bool(schema.fields) and bool(schema.fields[0].metadata.get(CLEANED_MARK))
+
+
+def mark_cleaned(df: DataFrame) -> DataFrame:
+    """Tag ``df``'s first column with ``CLEANED_MARK`` (stored in the Parquet schema on write)."""
+    first = df.columns[0]
+    return df.select(F.col(first).alias(first, metadata={CLEANED_MARK: True}), *df.columns[1:])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, recheck: bool = False) -> DataFrame:
@@ -51,11 +66,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, recheck: bool =
     path = table_path(tables_dir, name)
     key = (spark.sparkContext.applicationId, path)
     if recheck or key not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(key)
+        actual = spark.read.parquet(path).schema
+        check_schema(name, actual, declared)
+        _CHECKED[key] = is_cleaned(actual)
     return spark.read.schema(declared).parquet(path)
 
 
+def cleaned_on_disk(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether the table was written by the cleaning load (checked with ``read_table``)."""
+    read_table(spark, tables_dir, name)
+    return _CHECKED[(spark.sparkContext.applicationId, table_path(tables_dir, name))]
+
+
 def normalise(name: str, df: DataFrame) -> DataFrame:
     """Trim and lower-case the table's free-text attribution columns; other columns pass unchanged."""
     text = set(TEXT_COLUMNS.get(name, ()))
@@ -68,7 +90,10 @@ class ShopTables:
     """The six shop tables of one folder, read on first use and text-normalised.
 
     Rows are not de-duplicated here: each report removes repeated rows only where they could change
-    its answer, which keeps a shuffle of the largest table out of most plans.
+    its answer, which keeps a shuffle of the largest table out of most plans. Tables written by the
+    cleaning load are read as they are: their text is already normalised, so equality predicates on
+    source, campaign, device, referrer and URL are pushed into the Parquet scan, and their rows are
+    already unique, so ``without_copies`` needs no shuffle.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -76,7 +101,18 @@ class ShopTables:
         self.tables_dir = tables_dir
 
     def _load(self, name: str) -> DataFrame:
-        return normalise(name, read_table(self.spark, self.tables_dir, name))
+        raw = read_table(self.spark, self.tables_dir, name)
+        return raw if cleaned_on_disk(self.spark, self.tables_dir, name) else normalise(name, raw)
+
+    def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of table ``name`` (or a filtered part of it) with redelivered copies kept once.
+
+        Copies share the table's key, so they are dropped by key; call this after filtering so that only
+        the rows a report needs are shuffled. Tables from the cleaning load are returned unchanged.
+        """
+        if cleaned_on_disk(self.spark, self.tables_dir, name):
+            return rows
+        return rows.dropDuplicates([SHOP_SCHEMAS[name].fields[0].name])
 
     @cached_property
     def sessions(self) -> DataFrame:
