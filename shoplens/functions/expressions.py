@@ -55,11 +55,17 @@ def rate(n, d, places: int = 4) -> Column:
 
     Works for counts and for money with at most two decimals. The quotient is rounded in exact
     decimal integer arithmetic, so no binary or intermediate decimal rounding can move a tie.
-    Expects n >= 0.
+    Expects n >= 0. Column names are compiled into one SQL expression (a single call into the JVM).
     """
+    scale = 10**places
+    if isinstance(n, str) and isinstance(d, str):
+        num, den = f"CAST(`{n}` * 100 AS DECIMAL(38,0))", f"CAST(`{d}` * 100 AS DECIMAL(38,0))"
+        top, bottom = f"({num} * {2 * scale} + {den})", f"({den} * 2)"
+        return F.expr(
+            f"CASE WHEN {den} != 0 THEN CAST(({top} - {top} % {bottom}) / {bottom} AS BIGINT) / {scale}D END"
+        )
     num = (col(n) * 100).cast("decimal(38,0)")
     den = (col(d) * 100).cast("decimal(38,0)")
-    scale = 10**places
     top = num * (2 * scale) + den
     bottom = den * 2
     steps = ((top - top % bottom) / bottom).cast("long")

@@ -2,7 +2,8 @@
 
 Orders are reduced to session grain before they meet the sessions, so every session report joins one
 row per session on each side: no fan-out, no skew from a busy visitor, and no COUNT(DISTINCT) expansion
-in the report aggregates that follow.
+in the report aggregates that follow. Order ids are unique in the order table, so a plain count of
+order rows per session is its number of distinct orders and needs no de-duplication shuffle.
 """
 
 from __future__ import annotations
@@ -13,27 +14,9 @@ from pyspark.sql import functions as F
 SESSION = "website_session_id"
 
 
-def unique_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exactly repeated rows kept once, hash-partitioned by session.
-
-    One shuffle by session serves both the de-duplication and the per-session aggregate that follows,
-    because a partitioning on the session id also clusters (session, order) groups.
-    """
-    return (
-        orders.repartition(SESSION)
-        .groupBy(SESSION, "order_id")
-        .agg(
-            F.max("primary_product_id").alias("primary_product_id"),
-            F.max("items_purchased").alias("items_purchased"),
-            F.max("price_usd").alias("price_usd"),
-            F.max("cogs_usd").alias("cogs_usd"),
-        )
-    )
-
-
 def order_facts(orders: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per session with orders: n_orders, revenue, cogs, items, plus ``extra`` aggregates
-    evaluated over that session's distinct orders."""
+    over that session's orders. Partial aggregation runs before the shuffle by session."""
     aggs = [
         F.count("order_id").alias("n_orders"),
         F.sum("price_usd").alias("revenue"),
@@ -41,13 +24,25 @@ def order_facts(orders: DataFrame, extra: dict[str, Column] | None = None) -> Da
         F.sum("items_purchased").cast("long").alias("items"),
     ]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
-    return unique_orders(orders).groupBy(SESSION).agg(*aggs)
+    return orders.groupBy(SESSION).agg(*aggs)
 
 
-def attach_orders(sessions: DataFrame, orders: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def orders_of(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Orders placed in the given sessions (a semi-join: broadcast when the cohort is measured small,
+    otherwise a shuffle by session that the per-session aggregate then reuses)."""
+    return orders.join(sessions.select(SESSION), SESSION, "left_semi")
+
+
+def attach_orders(
+    sessions: DataFrame, orders: DataFrame, extra: dict[str, Column] | None = None, restrict: bool = True
+) -> DataFrame:
     """Sessions (any cohort) with their order facts; n_orders and extra counts are 0 without orders,
-    revenue, cogs and items stay NULL. Orders whose session is not in ``sessions`` drop out."""
-    facts = order_facts(orders, extra)
+    revenue, cogs and items stay NULL. Orders whose session is not in ``sessions`` drop out.
+
+    With ``restrict`` the orders are first cut down to the cohort's sessions, so only those orders are
+    aggregated and shuffled; pass ``restrict=False`` when the cohort is the whole session table.
+    """
+    facts = order_facts(orders_of(orders, sessions) if restrict else orders, extra)
     joined = sessions.join(facts, SESSION, "left")
     zero = ["n_orders", *(extra or {}).keys()]
     return joined.select(
@@ -57,5 +52,5 @@ def attach_orders(sessions: DataFrame, orders: DataFrame, extra: dict[str, Colum
 
 
 def primary_product_orders(product_id: int) -> Column:
-    """Aggregate counting a session's distinct orders whose primary product is ``product_id``."""
+    """Aggregate counting a session's orders whose primary product is ``product_id``."""
     return F.count_if(F.col("primary_product_id") == product_id)

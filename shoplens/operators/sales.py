@@ -1,8 +1,4 @@
-"""Order, item and refund operators.
-
-Exactly repeated rows are collapsed by key with a grouping aggregate whose partitioning the following
-aggregate or join reuses, instead of a separate full-row DISTINCT shuffle.
-"""
+"""Order and item helpers."""
 
 from __future__ import annotations
 
@@ -10,17 +6,5 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def orders_by_id(orders: DataFrame) -> DataFrame:
-    """One row per order_id (exact copies collapse), with margin."""
-    return orders.groupBy("order_id").agg(
-        F.max("created_at").alias("created_at"),
-        F.max("website_session_id").alias("website_session_id"),
-        F.max("primary_product_id").alias("primary_product_id"),
-        F.max("items_purchased").alias("items_purchased"),
-        F.max("price_usd").alias("price_usd"),
-        F.max("cogs_usd").alias("cogs_usd"),
-    )
-
-
 def margin(price: str = "price_usd", cost: str = "cogs_usd"):
     return F.col(price) - F.col(cost)

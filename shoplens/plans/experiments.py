@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import before, between_closed, between_open, rate
-from shoplens.operators.facts import SESSION, attach_orders, unique_orders
+from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.operators.pages import HIT, URL, bounce_summary, first_hit_id, landings
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
@@ -90,7 +90,7 @@ def landing_test_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing-test session with its arm and each distinct order (NULL when none)."""
     t = load_shop(spark, tables_dir)
     arms = _landing_test_arms(t).select(SESSION, "landing_page")
-    orders = unique_orders(t.orders).select(SESSION, "order_id")
+    orders = t.orders.select(SESSION, "order_id")
     return arms.join(orders, SESSION, "left")
 
 
@@ -228,7 +228,7 @@ bh AS (SELECT p.website_pageview_id, p.website_session_id, p.pageview_url AS bil
 def billing_test_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each billing-test hit with its version and each distinct order of its session (NULL when none)."""
     t = load_shop(spark, tables_dir)
-    orders = unique_orders(t.orders).select(SESSION, "order_id")
+    orders = t.orders.select(SESSION, "order_id")
     return _billing_test_hits(t).join(orders, SESSION, "left").select(SESSION, "billing_version_seen", "order_id")
 
 

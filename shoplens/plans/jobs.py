@@ -158,7 +158,7 @@ FACT_BUCKETS = 64
 def session_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session with n_orders (0 if none) and revenue, cogs, items (NULL if none)."""
     t = load_shop(spark, tables_dir)
-    facts = attach_orders(t.sessions, t.orders)
+    facts = attach_orders(t.sessions, t.orders, restrict=False)
     return facts.select(
         SESSION,
         "created_at",
