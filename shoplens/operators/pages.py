@@ -33,14 +33,17 @@ def landings(pageviews: DataFrame, sessions: DataFrame | None = None, eligible:
     ``landing_page`` (that hit's URL) and ``pages_viewed`` (distinct hit ids over *all* its hits).
 
     ``eligible`` restricts which hits may be the landing hit (time or id cut-offs); the page count is never
-    restricted, so a visit that went on after the cut-off did not bounce.
+    restricted, so a visit that went on after the cut-off did not bounce. Copies of a hit are first folded
+    by (visit, hit id) -- a shuffle spread over hit ids even for a hot visit -- so the per-visit aggregate
+    that follows is a plain count with map-side partial aggregation.
     """
     hits = hits_of(pageviews, sessions)
+    unique = hits.groupBy(SESSION, HIT).agg(F.max(URL).alias(URL), F.max("created_at").alias("created_at"))
     order = F.col(HIT) if eligible is None else F.when(eligible, F.col(HIT))
-    out = hits.groupBy(SESSION).agg(
+    out = unique.groupBy(SESSION).agg(
         F.min(order).alias("min_pageview_id"),
         F.min_by(URL, order).alias("landing_page"),
-        F.count_distinct(HIT).alias("pages_viewed"),
+        F.count("*").alias("pages_viewed"),
     )
     return out if eligible is None else out.where(F.col("min_pageview_id").isNotNull())
 
