@@ -24,21 +24,32 @@ def anchor_bounds(anchor_hits: DataFrame, by: list[str | Column] | None = None)
     return anchor_hits.groupBy(*keys).agg(F.min(HIT).alias("anchor_id"), F.max(HIT).alias("last_anchor_id"))
 
 
-def visit_hit_summary(pageviews: DataFrame, visits: DataFrame, step_urls: dict[str, str] | None = None) -> DataFrame:
-    """Per visit of ``visits``: ``last_hit_id`` over all its hits, plus ``<name>_last_id`` per step URL."""
+def visit_hit_summary(
+    pageviews: DataFrame, visits: DataFrame | None = None, step_urls: dict[str, str] | None = None
+) -> DataFrame:
+    """Per visit (of ``visits``, or every visit): ``last_hit_id`` over all its hits, plus ``<name>_last_id``
+    per step URL. Map-side partial aggregation shrinks a hot visit before the shuffle."""
     aggs = [F.max(HIT).alias("last_hit_id")]
     aggs += [F.max(F.when(F.col(URL) == url, F.col(HIT))).alias(f"{name}_last_id") for name, url in (step_urls or {}).items()]
-    return hits_of(pageviews, visits.select(SESSION).distinct()).groupBy(SESSION).agg(*aggs)
+    hits = pageviews if visits is None else hits_of(pageviews, visits.select(SESSION).distinct())
+    return hits.groupBy(SESSION).agg(*aggs)
 
 
 def _after_anchor(column: str) -> Column:
     return F.when(F.col(column) > F.col("anchor_id"), 1).otherwise(0)
 
 
-def with_followed(anchors: DataFrame, pageviews: DataFrame, step_urls: dict[str, str] | None = None) -> DataFrame:
+def with_followed(
+    anchors: DataFrame, pageviews: DataFrame, step_urls: dict[str, str] | None = None, restrict: bool = True
+) -> DataFrame:
     """Anchors (from ``anchor_bounds``) with ``followed`` (1 if any later hit) and ``<name>_after`` flags
-    (1 if the visit hit the step's URL after its lowest anchor)."""
-    summary = visit_hit_summary(pageviews, anchors, step_urls)
+    (1 if the visit hit the step's URL after its lowest anchor).
+
+    With ``restrict`` only the anchored visits' hits are summarised (worth it when anchors are a small,
+    date-pruned part of the log); without it every visit is summarised in one pass over the log, which
+    avoids scanning for the anchors a second time when most visits have one.
+    """
+    summary = visit_hit_summary(pageviews, anchors if restrict else None, step_urls)
     joined = anchors.join(summary, SESSION, "left")
     return joined.select(
         *anchors.columns,

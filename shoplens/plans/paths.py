@@ -138,9 +138,11 @@ def monthly_products_clickthrough(spark: SparkSession, tables_dir: str) -> DataF
     t = load_shop(spark, tables_dir)
     hits = t.pageviews.where(F.col(URL) == "/products")
     hits = hits.withColumn("yr", F.year("created_at")).withColumn("mo", F.month("created_at"))
-    anchors = with_followed(anchor_bounds(hits, ["yr", "mo"]), t.pageviews)
+    # /products is on nearly every visit's path, so summarise all visits in one pass instead of
+    # re-scanning the log for the anchored visits.
+    anchors = with_followed(anchor_bounds(hits, ["yr", "mo"]), t.pageviews, restrict=False)
     return (
-        attach_orders(anchors, t.orders)
+        attach_orders(anchors, t.orders, restrict=False)
         .groupBy("yr", "mo")
         .agg(
             F.count("*").alias("sessions_to_product_page"),
