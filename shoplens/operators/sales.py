@@ -8,3 +8,9 @@ from pyspark.sql import functions as F
 
 def margin(price: str = "price_usd", cost: str = "cogs_usd"):
     return F.col(price) - F.col(cost)
+
+
+def money_sum(expr):
+    """Sum of money values as ``decimal(22,2)``: wide enough for any shop total, and the same type
+    whether the summed values are prices, margins or per-session totals."""
+    return F.sum(expr).cast("decimal(22,2)")
