@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import week_sunday
 from shoplens.operators.pages import SESSION, URL
 from shoplens.sources.tables import load_shop
 
@@ -36,3 +37,24 @@ def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFr
     return s.groupBy(F.to_date("created_at").alias("date"), "device_type").agg(
         F.count("*").alias("sessions"), distinct_estimate("user_id").alias("visitors")
     )
+
+
+def daily_visitor_sketches(sessions: DataFrame) -> DataFrame:
+    """Per date and device: exact sessions and a mergeable HLL sketch of the visitors (binary column).
+
+    Stored once, these rows let any longer period's reach be computed by merging sketches.
+    """
+    return sessions.groupBy(F.to_date("created_at").alias("date"), "device_type").agg(
+        F.count("*").alias("sessions"), F.hll_sketch_agg("user_id", LG_CONFIG_K).alias("visitor_sketch")
+    )
+
+
+def weekly_visitor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly (Sunday to Saturday) sessions and estimated distinct visitors per device, rolled up from
+    daily sketches: the weekly figure merges seven small sketches per device instead of re-counting ids,
+    and a visitor seen on several days of the week counts once."""
+    daily = daily_visitor_sketches(load_shop(spark, tables_dir).sessions)
+    weekly = daily.groupBy(week_sunday("date").alias("week_start"), "device_type").agg(
+        F.sum("sessions").alias("sessions"), F.hll_union_agg("visitor_sketch").alias("visitor_sketch")
+    )
+    return weekly.select("week_start", "device_type", "sessions", F.hll_sketch_estimate("visitor_sketch").alias("visitors"))

@@ -34,3 +34,22 @@ def test_daily_visitors_close_to_exact(spark):
     for key, (sessions, visitors) in exact.items():
         assert got[key][0] == sessions
         assert _within(got[key][1], visitors)
+
+
+def test_weekly_reach_rolls_up_daily_sketches(spark):
+    from shoplens.functions.expressions import week_sunday
+    from shoplens.plans.reach import weekly_visitor_reach
+
+    folder = tables_dir("odd")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in weekly_visitor_reach(spark, folder).collect()}
+    s = load_shop(spark, folder).sessions
+    exact = {
+        (r[0], r[1]): (r[2], r[3])
+        for r in s.groupBy(week_sunday("created_at"), "device_type")
+        .agg(F.count("*"), F.count_distinct("user_id"))
+        .collect()
+    }
+    assert got.keys() == exact.keys()
+    for key, (sessions, visitors) in exact.items():
+        assert got[key][0] == sessions
+        assert _within(got[key][1], visitors)
