@@ -48,6 +48,27 @@ def landings(pageviews: DataFrame, sessions: DataFrame | None = None, eligible:
     return out if eligible is None else out.where(F.col("min_pageview_id").isNotNull())
 
 
+def first_eligible_hits(pageviews: DataFrame, eligible: Column) -> DataFrame:
+    """Per visit with an eligible hit: ``min_pageview_id`` and its URL as ``landing_page``.
+
+    Only eligible hits are read, so a time cut-off reaches the scan. Copies of a hit are identical rows,
+    so the lowest id and its URL need no de-duplication.
+    """
+    return pageviews.where(eligible).groupBy(SESSION).agg(
+        F.min(HIT).alias("min_pageview_id"), F.min_by(URL, HIT).alias("landing_page")
+    )
+
+
+def pages_viewed(pageviews: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per visit of ``visits``: ``pages_viewed``, the distinct hit ids over all its hits at any time.
+
+    The visits' hits are picked out of the whole log by a semi-join, then copies are folded by (visit,
+    hit id) before counting, so only the chosen visits' hits are shuffled.
+    """
+    hits = hits_of(pageviews, visits).select(SESSION, HIT)
+    return hits.distinct().groupBy(SESSION).agg(F.count("*").alias("pages_viewed"))
+
+
 def first_hit_id(pageviews: DataFrame, url: str, with_time: bool = False) -> Column:
     """Scalar subquery: the lowest hit id on ``url`` (optionally only hits with a known time)."""
     hits = pageviews.where(F.col(URL) == url)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import before, between_closed, rate
-from shoplens.operators.pages import HIT, SESSION, URL, bounce_summary, landings
+from shoplens.operators.pages import HIT, SESSION, URL, bounce_summary, first_eligible_hits, landings, pages_viewed
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import load_shop
 
@@ -129,13 +129,15 @@ FROM l GROUP BY 1
 
 
 def home_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bounce rate of sessions whose first hit before 2012-06-14 was /home (bounce counts all hits)."""
+    """Bounce rate of sessions whose first hit before 2012-06-14 was /home (bounce counts all hits).
+
+    Landings are found among the hits before the cut-off (a filter that reaches the scan); only the
+    /home visits' hits are then counted over the whole log, instead of summarising every visit.
+    """
     pv = load_shop(spark, tables_dir).pageviews
-    landed = landings(pv, eligible=before("created_at", "2012-06-14"))
-    return (
-        bounce_summary(landed.where(F.col("landing_page") == "/home"))
-        .withColumn("bounced_rate", rate("bounced_sessions", "sessions"))
-    )
+    home = first_eligible_hits(pv, before("created_at", "2012-06-14")).where(F.col("landing_page") == "/home")
+    landed = home.join(pages_viewed(pv, home), SESSION)
+    return bounce_summary(landed).withColumn("bounced_rate", rate("bounced_sessions", "sessions"))
 
 
 HOME_BOUNCE_RATE_SQL = f"""
