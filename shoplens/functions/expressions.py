@@ -103,3 +103,28 @@ def first_match(rules, default=None) -> Column:
     for label, pred in rules:
         expr = F.when(pred, F.lit(label)) if expr is None else expr.when(pred, F.lit(label))
     return expr.otherwise(F.lit(default)) if default is not None else expr
+
+
+# Coefficients of the Abramowitz and Stegun approximation 7.1.26 of erf(x) for x >= 0 (absolute error
+# below 1.5e-7): erfc(x) ~ (a1 t + a2 t^2 + a3 t^3 + a4 t^4 + a5 t^5) exp(-x^2), t = 1 / (1 + p x).
+ERF_P = 0.3275911
+ERF_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+
+
+def two_sided_normal_p(z) -> Column:
+    """Two-sided p value of a standard normal score: P(|Z| >= |z|) = erfc(|z| / sqrt(2)); NULL stays NULL."""
+    x = F.abs(col(z)) / F.lit(2.0**0.5)
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(ERF_P) * x)
+    poly = F.lit(0.0)
+    for a in reversed(ERF_A):
+        poly = (poly + F.lit(a)) * t
+    return poly * F.exp(-x * x)
+
+
+def two_proportion_z(x1, n1, x2, n2) -> Column:
+    """Pooled two-proportion z score of x2/n2 against x1/n1; NULL when either group is empty or the
+    pooled rate is 0 or 1 (no variance)."""
+    p1, p2 = col(x1) / col(n1), col(x2) / col(n2)
+    pooled = (col(x1) + col(x2)) / (col(n1) + col(n2))
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / col(n1) + F.lit(1.0) / col(n2)))
+    return F.when((col(n1) > 0) & (col(n2) > 0) & (se > 0), (p2 - p1) / se)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import before, between_closed, between_open, rate
+from shoplens.functions.expressions import before, between_closed, between_open, rate, two_proportion_z, two_sided_normal_p
 from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.operators.pages import HIT, URL, bounce_summary, first_hit_id, landings
 from shoplens.plans import sqltext as q
@@ -346,3 +346,67 @@ SELECT c AS control_revenue, v AS variant_revenue,
   CAST((CAST(v AS DECIMAL(20,4)) - CAST(c AS DECIMAL(20,4))) * vol.n AS DOUBLE) AS test_value
 FROM f, vol
 """
+
+
+# ----------------------------------------------------------------------------------------------------
+# Significance of both tests
+
+
+def _arm_outcomes(test: str, arms: DataFrame, arm: str, control: str, variant: str, orders: DataFrame) -> DataFrame:
+    """One row for ``test``: sessions and converted sessions (at least one order) of its two arms."""
+    per_arm = attach_orders(arms.select(SESSION, F.col(arm).alias("arm")), orders).groupBy("arm").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("n_orders") > 0).alias("converted")
+    )
+
+    def of(name: str, value: str, column: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("arm") == value, F.col(column))), F.lit(0)).alias(f"{name}_{column}")
+
+    return per_arm.agg(
+        of("control", control, "sessions"),
+        of("control", control, "converted"),
+        of("variant", variant, "sessions"),
+        of("variant", variant, "converted"),
+    ).select(F.lit(test).alias("test"), F.lit(control).alias("control"), F.lit(variant).alias("variant"), "*")
+
+
+def ab_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled two-proportion z test of session conversion for the landing test (/home against
+    /lander-1, same arms as ``landing_test_conversion``) and the billing test (/billing against
+    /billing-2, sessions as in ``billing_test_conversion``); one row per test.
+
+    A session converts when it placed at least one order. ``z_score`` is positive when the variant
+    converts better; ``p_value`` is two-sided. The lift reports give the size of an effect, this one
+    says whether the tests saw enough traffic to tell it from chance.
+    """
+    t = load_shop(spark, tables_dir)
+    landing = _arm_outcomes(
+        "landing", _landing_test_arms(t), "landing_page", CONTROL_LANDER, VARIANT_LANDER, t.orders
+    )
+    billing_seen = _billing_test_hits(t).select(SESSION, "billing_version_seen").distinct()
+    billing = _arm_outcomes(
+        "billing", billing_seen, "billing_version_seen", CONTROL_BILLING, VARIANT_BILLING, t.orders
+    )
+    z = two_proportion_z("control_converted", "control_sessions", "variant_converted", "variant_sessions")
+    both = landing.unionByName(billing)
+    return both.select(
+        "*",
+        (F.col("control_converted") / F.col("control_sessions")).alias("control_rate"),
+        (F.col("variant_converted") / F.col("variant_sessions")).alias("variant_rate"),
+        z.alias("z_score"),
+    ).withColumn("p_value", two_sided_normal_p("z_score"))
+
+
+# DuckDB statement of the sessions and converted sessions per test and arm that the significance report
+# starts from (the scores themselves need erfc, which DuckDB lacks; tests compute them from these counts).
+AB_TEST_ARM_COUNTS = f"""
+WITH {_LANDING_TEST_ARMS}, {q.ORDERS}, {_BILLING_TEST_HITS.removeprefix(f"{q.PAGEVIEWS}, {q.ORDERS},").strip()},
+la AS (SELECT 'landing' AS test, landing_page AS arm, arms.website_session_id,
+              MAX(CASE WHEN o.order_id IS NOT NULL THEN 1 ELSE 0 END) AS conv
+       FROM arms LEFT JOIN o ON o.website_session_id = arms.website_session_id GROUP BY 1, 2, 3),
+ba AS (SELECT 'billing' AS test, billing_version_seen AS arm, bh.website_session_id,
+              MAX(CASE WHEN o.order_id IS NOT NULL THEN 1 ELSE 0 END) AS conv
+       FROM bh LEFT JOIN o ON o.website_session_id = bh.website_session_id GROUP BY 1, 2, 3)
+SELECT test, arm, COUNT(*) AS sessions, SUM(conv) AS converted
+FROM (SELECT * FROM la UNION ALL SELECT * FROM ba) GROUP BY 1, 2
+"""
+
