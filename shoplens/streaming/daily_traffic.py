@@ -3,18 +3,22 @@
 Sessions and orders arrive as two file streams that are unioned into one query. Each micro-batch is
 applied with ``foreachBatch``:
 
-1. new sessions and orders are appended to two keyed tables (sessions by id, orders by order id), each
-   guarded by an anti-join against what is already stored, so replaying a batch after a failure adds
-   nothing twice;
-   Writes ask adaptive execution to rebalance by month, so each month partition gets files of the
-   advisory size instead of one small file per task and month;
-2. the months touched by the batch (months of its sessions, and of the stored sessions its orders belong
-   to) are recomputed from the two keyed tables and replace only those month partitions of the daily
-   table (dynamic partition overwrite).
-
-An order that arrives before its session is kept and counted once the session arrives; an order whose
-session never arrives is never counted. Replaying any batch recomputes the same months from the same
-stored rows, so the daily table is exactly-once without a streaming aggregation state.
+1. new sessions are appended to a keyed session table partitioned by the month of the session; the
+   replay guard (an anti-join on the session id) reads only the batch's months, since a redelivered
+   session falls in the same month;
+2. new orders are appended to a keyed order table partitioned by the month of *their session*, or under
+   ``pending`` while that session has not arrived; the guard reads only those months and ``pending``;
+3. the months touched by the batch (its sessions' months and its orders' session months) are recomputed
+   from those month partitions of both tables plus the pending orders, and replace only those month
+   partitions of the daily table (dynamic partition overwrite).
+
+So a batch reads the months it touches, never the whole history. An order that arrives before its
+session waits under ``pending`` and is counted once the session arrives (that recompute covers the
+session's month); an order whose session never arrives is never counted. Replaying any batch
+recomputes the same months from the same stored rows, so the daily table is exactly-once without a
+streaming aggregation state. Orders whose sessions arrive later stay under ``pending``; that partition
+holds only such orders, so it stays small as long as sessions are delivered no later than their orders
+in the common case.
 """
 
 from __future__ import annotations
@@ -32,9 +36,25 @@ def _month(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+PENDING = "pending"
+
+
+def _in_months(months: list) -> F.Column:
+    """Membership in ``months``; a NULL month (a session without a time) matches NULL."""
+    known = [m for m in months if m is not None]
+    cond = F.col(MONTH).isin(known) if known else F.lit(False)
+    return cond | F.col(MONTH).isNull() if None in months else cond
+
+
+def _months_of(rows: DataFrame) -> list:
+    """Distinct months of ``rows``: at most one per calendar month, so safe to bring to the driver."""
+    return [r[0] for r in rows.select(MONTH).distinct().collect()]
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, months: list) -> None:
+    """Append ``rows`` whose ``key`` is not yet stored in the given month partitions of ``path``."""
     if table_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+        rows = rows.join(spark.read.parquet(path).where(_in_months(months)).select(key), key, "left_anti")
     rows.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
 
 
@@ -76,26 +96,32 @@ class DailyTrafficBatch:
                 .dropDuplicates(["website_session_id"])
                 .withColumn(MONTH, _month("created_at"))
             )
+            session_months = _months_of(sessions)
+            if session_months:
+                _append_new(spark, sessions, self.sessions_path, "website_session_id", session_months)
+            if not table_exists(spark, self.sessions_path):
+                return
+            stored_sessions = spark.read.parquet(self.sessions_path).select("website_session_id", MONTH)
             orders = (
                 batch.where(F.col("kind") == "order")
                 .select("order_id", "website_session_id", "price_usd")
                 .dropDuplicates(["order_id"])
-                .withColumn(MONTH, F.lit("all"))
-            )
-            _append_new(spark, sessions, self.sessions_path, "website_session_id")
-            _append_new(spark, orders, self.orders_path, "order_id")
-            if not table_exists(spark, self.sessions_path):
-                return
-            stored_sessions = spark.read.parquet(self.sessions_path)
-            touched = sessions.select(MONTH).unionByName(
-                orders.select("website_session_id").join(stored_sessions, "website_session_id").select(MONTH)
-            )
-            months = [r[0] for r in touched.distinct().collect()]
+                .join(stored_sessions, "website_session_id", "left")
+                .withColumn(MONTH, F.coalesce(F.col(MONTH), F.lit(PENDING)))
+            ).persist()
+            try:
+                order_months = _months_of(orders)
+                if order_months:
+                    _append_new(spark, orders, self.orders_path, "order_id", [*order_months, PENDING])
+            finally:
+                orders.unpersist()
+            months = list(dict.fromkeys(m for m in [*session_months, *order_months] if m != PENDING))
             if not months:
                 return
-            scope = stored_sessions.where(F.col(MONTH).isin(months))
-            stored_orders = spark.read.parquet(self.orders_path) if table_exists(spark, self.orders_path) else None
-            if stored_orders is None:
+            scope = spark.read.parquet(self.sessions_path).where(_in_months(months))
+            if table_exists(spark, self.orders_path):
+                stored_orders = spark.read.parquet(self.orders_path).where(_in_months([*months, PENDING]))
+            else:
                 stored_orders = spark.createDataFrame([], "website_session_id bigint, order_id bigint, price_usd decimal(12,2)")
             _overwrite_partitions(spark, daily_rows(scope, stored_orders), self.daily_path)
         finally:
