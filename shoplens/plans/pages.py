@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import before, between_closed, rate
-from shoplens.operators.pages import HIT, SESSION, URL, bounce_summary, first_eligible_hits, landings, pages_viewed
+from shoplens.operators.pages import (
+    HIT,
+    SESSION,
+    URL,
+    URL_TAG,
+    bounce_summary,
+    first_eligible_hits,
+    landings,
+    pages_viewed,
+    url_tag,
+    with_url,
+)
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import load_shop
 
@@ -68,10 +79,14 @@ SELECT website_session_id, min_pageview_id, landing_page FROM l
 
 
 def top_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions entering on each page (URL of the lowest hit id), over all hits."""
+    """Sessions entering on each page (URL of the lowest hit id), over all hits.
+
+    Visits are counted per URL tag (a hash aggregate over the whole log); the few tags are then named.
+    """
     pv = load_shop(spark, tables_dir).pageviews
-    entry = pv.groupBy(SESSION).agg(F.min_by(URL, HIT).alias("landing_page"))
-    return entry.groupBy("landing_page").agg(F.count("*").alias("sessions_hitting_this_lander"))
+    entry = pv.groupBy(SESSION).agg(F.min_by(url_tag(), HIT).alias(URL_TAG))
+    counts = entry.groupBy(URL_TAG).agg(F.count("*").alias("sessions_hitting_this_lander"))
+    return with_url(counts, URL_TAG, "landing_page", pv).select("landing_page", "sessions_hitting_this_lander")
 
 
 TOP_ENTRY_PAGES_SQL = f"""
