@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import half_open, rate
+from shoplens.operators.facts import attach_orders
+from shoplens.operators.sales import money_sum
 from shoplens.operators.visitors import first_return_gaps, repeat_pairs
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
@@ -85,3 +87,38 @@ SELECT {q.rate('SUM(days)', 'COUNT(days)')} AS avg_days_first_to_second,
   CAST(MIN(days) AS INTEGER) AS min_days_first_to_second, CAST(MAX(days) AS INTEGER) AS max_days_first_to_second
 FROM gap
 """
+
+
+def new_vs_repeat_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, orders, conversion, revenue and revenue per session of new against repeat sessions,
+    2014 before November: whether returning visitors are worth more than first visits.
+
+    Orders are reduced to one row per session of the window before they meet the sessions, so the
+    final aggregate has two groups fed by map-side partial aggregation.
+    """
+    t = load_shop(spark, tables_dir)
+    facts = attach_orders(_window(t).select("website_session_id", "is_repeat_session"), t.orders)
+    totals = facts.groupBy("is_repeat_session").agg(
+        F.count("*").alias("sessions"), F.sum("n_orders").alias("orders"), money_sum("revenue").alias("revenue")
+    )
+    return totals.select(
+        "is_repeat_session",
+        "sessions",
+        "orders",
+        rate("orders", "sessions").alias("conv_rate"),
+        "revenue",
+        rate("revenue", "sessions").alias("revenue_per_session"),
+    )
+
+
+NEW_VS_REPEAT_PERFORMANCE_SQL = f"""
+WITH {q.ORDERS},
+w AS (SELECT * FROM website_sessions WHERE created_at >= {q.ts('2014-01-01')} AND created_at < {q.ts('2014-11-01')})
+SELECT w.is_repeat_session, COUNT(DISTINCT w.website_session_id) AS sessions, COUNT(DISTINCT o.order_id) AS orders,
+  {q.rate('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT w.website_session_id)')} AS conv_rate,
+  CAST(SUM(o.price_usd) AS DECIMAL(22,2)) AS revenue,
+  {q.rate('SUM(o.price_usd)', 'COUNT(DISTINCT w.website_session_id)')} AS revenue_per_session
+FROM w LEFT JOIN o ON o.website_session_id = w.website_session_id
+GROUP BY 1
+"""
+
