@@ -52,15 +52,18 @@ def repeat_pairs(sessions: DataFrame) -> DataFrame:
 
 
 def _levels(bits: int) -> Column:
-    """Array 0 .. L-1 of the block levels that cover every non-negative 64-bit id with 2**bits-way blocks
-    (levels above the largest id only see one block per visitor and add rows, never answers)."""
-    return F.sequence(F.lit(0), F.lit(-(-63 // bits) - 1))
+    """Array 0 .. L-1 of the block levels for 2**bits-way blocks, L being the first level whose parent
+    shift reaches 64 bits: that top level has one parent for every 64-bit id (negative ones included)."""
+    return F.sequence(F.lit(0), F.lit(-(-64 // bits) - 1))
 
 
 def _blocks(column: str, bits: int) -> list[Column]:
-    """``parent`` and ``child`` block numbers of an id at the row's ``level`` (bit shifts of the id)."""
+    """``parent`` and ``child`` block numbers of an id at the row's ``level`` (arithmetic bit shifts,
+    which keep id order). A shift of 64 or more would wrap around, so the top parent is the constant 0."""
     return [
-        F.expr(f"`{column}` >> ({bits} * (level + 1))").alias("parent"),
+        F.expr(f"CASE WHEN {bits} * (level + 1) >= 64 THEN 0L ELSE `{column}` >> ({bits} * (level + 1)) END").alias(
+            "parent"
+        ),
         F.expr(f"`{column}` >> ({bits} * level)").alias("child"),
     ]
 

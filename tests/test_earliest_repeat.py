@@ -41,3 +41,20 @@ def test_matches_brute_force(spark, bits):
     df = spark.createDataFrame(rows, "website_session_id long, user_id long, is_repeat_session int, created_at timestamp_ntz")
     got = {(r.user_id, r.new_session_id): (r.new_session_created_at, r.second_at) for r in earliest_later_repeat(df, bits).collect()}
     assert got == _brute_force(rows)
+
+
+@pytest.mark.parametrize("bits", [1, 6])
+def test_extreme_ids(spark, bits):
+    # Made-up visits of one busy visitor with ids at both ends of the 64-bit range and around zero.
+    ids = [-(1 << 63), -(1 << 62) - 5, -70, -1, 0, 1, 63, 64, 65, 4095, 4096, (1 << 60) - 1, 1 << 60,
+           (1 << 62) + 3, (1 << 63) - 2, (1 << 63) - 1]
+    rng = random.Random(bits)
+    rows = []
+    for sid in ids:
+        rows.append((sid, 7, rng.randint(0, 1), dt.datetime(2014, 1, 1) + dt.timedelta(hours=rng.randint(0, 5000))))
+    # Pad the visitor past the busy threshold with more ids in the middle of the range.
+    rows += [(1000 + i, 7, i % 2, dt.datetime(2014, 2, 1) + dt.timedelta(hours=rng.randint(0, 5000))) for i in range(70)]
+    df = spark.createDataFrame(rows, "website_session_id long, user_id long, is_repeat_session int, created_at timestamp_ntz")
+    got = {(r.user_id, r.new_session_id): (r.new_session_created_at, r.second_at) for r in earliest_later_repeat(df, bits).collect()}
+    assert got == _brute_force(rows)
+
