@@ -49,12 +49,25 @@ def daily_visitor_sketches(sessions: DataFrame) -> DataFrame:
     )
 
 
+def rolled_up_reach(daily: DataFrame, period) -> DataFrame:
+    """Sessions and estimated distinct visitors per ``period`` (a column over ``date``) and device,
+    merged from ``daily_visitor_sketches`` rows: a visitor seen on several days of a period counts once."""
+    merged = daily.groupBy(period.alias("period_start"), "device_type").agg(
+        F.sum("sessions").alias("sessions"), F.hll_union_agg("visitor_sketch").alias("visitor_sketch")
+    )
+    return merged.select("period_start", "device_type", "sessions", F.hll_sketch_estimate("visitor_sketch").alias("visitors"))
+
+
 def weekly_visitor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly (Sunday to Saturday) sessions and estimated distinct visitors per device, rolled up from
     daily sketches: the weekly figure merges seven small sketches per device instead of re-counting ids,
     and a visitor seen on several days of the week counts once."""
     daily = daily_visitor_sketches(load_shop(spark, tables_dir).sessions)
-    weekly = daily.groupBy(week_sunday("date").alias("week_start"), "device_type").agg(
-        F.sum("sessions").alias("sessions"), F.hll_union_agg("visitor_sketch").alias("visitor_sketch")
-    )
-    return weekly.select("week_start", "device_type", "sessions", F.hll_sketch_estimate("visitor_sketch").alias("visitors"))
+    return rolled_up_reach(daily, week_sunday("date")).withColumnRenamed("period_start", "week_start")
+
+
+def monthly_visitor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sessions and estimated distinct visitors per device, merged from the same daily sketches
+    as the weekly figures (a visitor seen on several days of the month counts once)."""
+    daily = daily_visitor_sketches(load_shop(spark, tables_dir).sessions)
+    return rolled_up_reach(daily, F.trunc("date", "month")).withColumnRenamed("period_start", "month_start")

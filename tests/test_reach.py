@@ -1,5 +1,6 @@
 """Approximate reach reports stay within 5% of the exact distinct counts on every group."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans.reach import approx_daily_unique_visitors, approx_page_session_reach
@@ -53,3 +54,23 @@ def test_weekly_reach_rolls_up_daily_sketches(spark):
     for key, (sessions, visitors) in exact.items():
         assert got[key][0] == sessions
         assert _within(got[key][1], visitors)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_monthly_reach_rolls_up_daily_sketches(spark, name):
+    from shoplens.plans.reach import monthly_visitor_reach
+
+    folder = tables_dir(name)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in monthly_visitor_reach(spark, folder).collect()}
+    s = load_shop(spark, folder).sessions
+    exact = {
+        (r[0], r[1]): (r[2], r[3])
+        for r in s.groupBy(F.trunc(F.to_date("created_at"), "month"), "device_type")
+        .agg(F.count("*"), F.count_distinct("user_id"))
+        .collect()
+    }
+    assert got.keys() == exact.keys()
+    for key, (sessions, visitors) in exact.items():
+        assert got[key][0] == sessions
+        assert _within(got[key][1], visitors)
+
