@@ -102,13 +102,17 @@ class DailyTrafficBatch:
             if not table_exists(spark, self.sessions_path):
                 return
             stored_sessions = spark.read.parquet(self.sessions_path).select("website_session_id", MONTH)
-            orders = (
+            arrived = (
                 batch.where(F.col("kind") == "order")
                 .select("order_id", "website_session_id", "price_usd")
                 .dropDuplicates(["order_id"])
-                .join(stored_sessions, "website_session_id", "left")
-                .withColumn(MONTH, F.coalesce(F.col(MONTH), F.lit(PENDING)))
-            ).persist()
+            )
+            # An inner join lets the batch's few orders be the broadcast side while the stored session ids
+            # stream past them; a left join would keep the orders as the preserved side and shuffle every
+            # stored id instead. Orders left unmatched wait under PENDING.
+            matched = arrived.join(stored_sessions, "website_session_id")
+            waiting = arrived.join(matched.select("order_id"), "order_id", "left_anti").withColumn(MONTH, F.lit(PENDING))
+            orders = matched.unionByName(waiting).persist()
             try:
                 order_months = _months_of(orders)
                 if order_months:
