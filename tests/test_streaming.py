@@ -48,3 +48,25 @@ def test_daily_traffic_stream_restart(spark):
     _deliver(orders, f"{landing}/orders/b", 1)
     run_daily_traffic(spark, f"{landing}/sessions/*", f"{landing}/orders/*", root, max_files_per_trigger=1)
     assert_same_rows(read_daily(spark, root), duck_for(src), STREAM_DAILY_TRAFFIC_SQL)
+
+
+def test_daily_traffic_orders_sit_under_their_session_month(spark):
+    src = tables_dir("odd")
+    sessions = read_table(spark, src, "website_sessions")
+    orders = read_table(spark, src, "shop_orders")
+    landing, root = scratch(), scratch()
+    late = F.col("website_session_id") % 4 == 0
+    _deliver(sessions.where(~late), f"{landing}/sessions/a", 2)
+    _deliver(orders, f"{landing}/orders/a", 2)
+    run_daily_traffic(spark, f"{landing}/sessions/*", f"{landing}/orders/*", root)
+    _deliver(sessions.where(late), f"{landing}/sessions/b", 1)
+    run_daily_traffic(spark, f"{landing}/sessions/*", f"{landing}/orders/*", root)
+    stored_orders = spark.read.parquet(f"{root}/orders")
+    stored_sessions = spark.read.parquet(f"{root}/sessions").select("website_session_id", F.col("month").alias("session_month"))
+    placed = stored_orders.join(stored_sessions, "website_session_id", "left")
+    # Orders whose session had arrived sit under its month; the others wait under "pending".
+    assert placed.where((F.col("month") != "pending") & ~F.col("month").eqNullSafe(F.col("session_month"))).count() == 0
+    assert stored_orders.groupBy("order_id").count().where("count > 1").count() == 0
+    pending = placed.where(F.col("month") == "pending")
+    assert pending.count() > 0
+    assert pending.where(F.col("website_session_id") % 4 != 0).where(F.col("session_month").isNotNull()).count() == 0
