@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.facts import SESSION, attach_orders
-from shoplens.plans import experiments, funnels, pages, paths, products, seasonality, traffic, visitors
+from shoplens.plans import experiments, funnels, pages, paths, products, reach, seasonality, traffic, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
 from shoplens.sources.storage import job_dir, table_exists
 from shoplens.sources.tables import load_shop, mark_cleaned, normalise, read_table, table_path
@@ -226,6 +226,12 @@ def session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_session_facts(spark, tables_dir, f"{job_dir(spark, 'session_facts', tables_dir)}/session_facts")
 
 
+def visitor_sketch_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the daily visitor sketch table of ``tables_dir`` in the shared job folder and return it, so
+    weekly, monthly or any other period's reach can be merged from it without rereading the visits."""
+    return reach.store_visitor_sketches(spark, tables_dir, f"{job_dir(spark, 'visitor_sketches', tables_dir)}/daily")
+
+
 # ----------------------------------------------------------------------------------------------------
 # Report-writing jobs
 

@@ -71,3 +71,10 @@ def monthly_visitor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     as the weekly figures (a visitor seen on several days of the month counts once)."""
     daily = daily_visitor_sketches(load_shop(spark, tables_dir).sessions)
     return rolled_up_reach(daily, F.trunc("date", "month")).withColumnRenamed("period_start", "month_start")
+
+
+def store_visitor_sketches(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write the daily visitor sketches of ``tables_dir`` to ``target`` (replacing it) and return the
+    stored table; ``rolled_up_reach`` over it gives any period's reach without rereading the visits."""
+    daily_visitor_sketches(load_shop(spark, tables_dir).sessions).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

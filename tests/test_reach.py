@@ -74,3 +74,16 @@ def test_monthly_reach_rolls_up_daily_sketches(spark, name):
         assert got[key][0] == sessions
         assert _within(got[key][1], visitors)
 
+
+def test_stored_sketches_roll_up_to_the_same_figures(spark):
+    import tempfile
+
+    from shoplens.plans.reach import monthly_visitor_reach, rolled_up_reach, store_visitor_sketches
+
+    folder = tables_dir("sf0.01")
+    stored = store_visitor_sketches(spark, folder, tempfile.mkdtemp(prefix="sketches-") + "/daily")
+    from_disk = rolled_up_reach(stored, F.trunc("date", "month")).withColumnRenamed("period_start", "month_start")
+    from collections import Counter
+
+    assert Counter(map(tuple, from_disk.collect())) == Counter(map(tuple, monthly_visitor_reach(spark, folder).collect()))
+
