@@ -7,7 +7,6 @@ stage's result to the shared folder and reads it back, so a failed stage starts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.llm import mixing, overlap, packing, personal, quality
 from shoplens.llm.staging import documents, staged
@@ -35,8 +34,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 1024 tokens."""
-    pieces = packing.tokenized(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.packed(staged(pieces, "pipeline-pieces"))
+    return packing.packed(staged(packing.tokenized(docs, with_ids=False), "pipeline-pieces"))
 
 
 STAGES = [

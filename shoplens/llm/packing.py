@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,19 +39,22 @@ END_OF_TEXT = "<|endoftext|>"
 @functools.cache
 def encoder(path: str):
     """The byte-level BPE vocabulary in the rank file ``path``."""
-    import tiktoken
+    import tiktoken  # loaded where texts are encoded
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE) -> DataFrame:
-    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit).
+def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, unless ``with_ids`` is
+    false, the ``ids`` themselves (little-endian 32-bit).
 
     ``ranks`` is the vocabulary's rank file on every executor; default: the one in ``TOKENIZER_DIR``.
     """
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+
     def cut(batches):
         encode = encoder(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
         for batch in bounded(batches, "text"):
@@ -59,12 +63,14 @@ def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE)
                 ids = np.append(encode((text or b"").decode("utf-8", "replace"), allowed_special="all"), END_ID).astype("<u4")
                 first = len(ids) % length or length
                 starts = [0, *range(first, len(ids), length)]
-                rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
-            kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids"])
+                for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                    data = ids[a:b].tobytes()
+                    rows.append((doc, i, a, b - a, zlib.crc32(data), data)[: len(names)])
+            kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def fillers(gap: int, left: np.ndarray) -> Iterator[tuple[int, ...]]:
@@ -159,5 +165,4 @@ def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place and checksum of every piece of every document."""
-    pieces = tokenized(documents(spark, tables_dir))
-    return packed(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pack-pieces"))
+    return packed(staged(tokenized(documents(spark, tables_dir), with_ids=False), "pack-pieces"))
