@@ -19,7 +19,7 @@ def col(c) -> Column:
 
 def clean_text(c) -> Column:
     """Trimmed, lower-case text; NULL stays NULL."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(F.trim(col(c), F.lit(" \t\n\r\f\v")))
 
 
 def at(day: str) -> Column:

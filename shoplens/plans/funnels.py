@@ -54,7 +54,7 @@ def _session_flags(t: ShopTables, cohort: DataFrame, steps: dict[str, str]) -> D
 
 
 def _counts(flags: DataFrame, steps, by: list | None = None) -> DataFrame:
-    aggs = [F.count("*").alias("sessions")] + [F.sum(s).cast("long").alias(f"to_{s}") for s in steps]
+    aggs = [F.count("*").alias("sessions")] + [F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(f"to_{s}") for s in steps]
     return flags.groupBy(*(by or [])).agg(*aggs)
 
 

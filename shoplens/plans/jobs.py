@@ -379,11 +379,8 @@ def user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_reports(spark, tables_dir, USERS, job_dir(spark, "user_reports", tables_dir))
 
 
-MID_COURSE_REPORTS_SQL = report_counts_sql(MID_COURSE)
 FINAL_PROJECT_REPORTS_SQL = report_counts_sql(FINAL_PROJECT)
-TRAFFIC_SOURCE_REPORTS_SQL = report_counts_sql(TRAFFIC_SOURCES)
 SEASONALITY_REPORTS_SQL = report_counts_sql(SEASONALITY)
 LANDING_PAGE_REPORTS_SQL = report_counts_sql(LANDING_PAGES)
 FUNNEL_REPORTS_SQL = report_counts_sql(FUNNELS)
-PRODUCT_REPORTS_SQL = report_counts_sql(PRODUCTS)
 USER_REPORTS_SQL = report_counts_sql(USERS)

@@ -39,3 +39,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file filter with which a file stream reads ``table``, a single file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{tables_dir}/{table}.parquet", None
+    return tables_dir, f"{table}.parquet"

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SHOP_ORDERS, WEBSITE_SESSIONS
-from shoplens.sources.storage import job_dir, table_exists
+from shoplens.sources.storage import job_dir, stream_source, table_exists
 
 MONTH = "month"
 
@@ -99,9 +99,10 @@ class DailyTrafficBatch:
             session_months = _months_of(sessions)
             if session_months:
                 _append_new(spark, sessions, self.sessions_path, "website_session_id", session_months)
-            if not table_exists(spark, self.sessions_path):
-                return
-            stored_sessions = spark.read.parquet(self.sessions_path).select("website_session_id", MONTH)
+            if table_exists(spark, self.sessions_path):
+                stored_sessions = spark.read.parquet(self.sessions_path).select("website_session_id", MONTH)
+            else:  # every order waits under PENDING until its session arrives
+                stored_sessions = sessions.select("website_session_id", MONTH)
             arrived = (
                 batch.where(F.col("kind") == "order")
                 .select("order_id", "website_session_id", "price_usd")
@@ -185,9 +186,9 @@ def read_daily(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's session and order files into the live daily table; return the table."""
     root = job_dir(spark, "stream_daily_traffic", tables_dir)
-    run_daily_traffic(
-        spark, tables_dir, tables_dir, root, sessions_glob="website_sessions.parquet", orders_glob="shop_orders.parquet"
-    )
+    sessions_dir, sessions_glob = stream_source(spark, tables_dir, "website_sessions")
+    orders_dir, orders_glob = stream_source(spark, tables_dir, "shop_orders")
+    run_daily_traffic(spark, sessions_dir, orders_dir, root, sessions_glob, orders_glob)
     return read_daily(spark, root)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
-from shoplens.sources.storage import job_dir
+from shoplens.sources.storage import job_dir, stream_source
 from shoplens.sources.tables import normalise
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +54,8 @@ def stream_pageviews_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's page-hit file into the clean hit table of the shared job folder; return the table."""
     root = job_dir(spark, "stream_pageviews_dedup", tables_dir)
     target = f"{root}/website_pageviews"
-    run_pageview_dedup(spark, tables_dir, target, f"{root}/_checkpoint", file_glob="website_pageviews.parquet")
+    source, file_glob = stream_source(spark, tables_dir, "website_pageviews")
+    run_pageview_dedup(spark, source, target, f"{root}/_checkpoint", file_glob=file_glob)
     return spark.read.schema(WEBSITE_PAGEVIEWS).parquet(target)
 
 
