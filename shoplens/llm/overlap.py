@@ -122,8 +122,8 @@ def _ids(prints: np.ndarray, group: int) -> np.ndarray:
     return combine(prints, np.full(len(prints), group, np.uint64))
 
 
-def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """The shared shingles of each class among those of one group."""
+def _shared(key: tuple[pa.Scalar, ...], table: pa.Table, groups: int) -> pa.Table:
+    """The shared shingles among those of one group, by the group that gathers their classes."""
     group, ids, classes, sizes, known = key[0].as_py(), [], [], [], []
     for r in table.to_pylist():
         place = _unplaned(r["owners"], r["n"], "<u4")
@@ -141,11 +141,31 @@ def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     ids, classes, sizes, known = (x[keep] for x in (ids, classes, sizes, known))
     same = ids[1:] == ids[:-1]
     hit = known | np.append(False, same) | np.append(same, False)
-    order = np.flatnonzero(hit)[np.argsort(classes[hit], kind="stable")]
-    ids, classes, sizes = ids[order].view(np.int64), classes[order], sizes[order]
-    cuts = np.flatnonzero(np.append(True, classes[1:] != classes[:-1])) if len(ids) else np.zeros(0, int)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(ids)), pa.int32()), pa.array(ids))
-    return pa.table({"class": classes[cuts], "n": sizes[cuts].astype(np.int64), "ids": lists})
+    ids, classes, sizes = ids[hit], classes[hit], sizes[hit]
+    to = classes % groups
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(groups + 1))
+    parts = [(g, order[a:b]) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    return pa.table(
+        {"to": pa.array([g for g, _ in parts], pa.int64())}
+        | {name: pa.array([v[o].tobytes() for _, o in parts], pa.binary()) for name, v in (("ids", ids), ("classes", classes), ("sizes", sizes))}
+    )
+
+
+def _sets_with_partners(table: pa.Table) -> pa.Table:
+    """Classes of which enough shingles are shared, with those shingles in order."""
+    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    ids, classes, sizes = joined("ids", np.int64), joined("classes", np.int64), joined("sizes", "<i4")
+    order = np.lexsort((ids, classes))
+    ids, classes, sizes = ids[order], classes[order], sizes[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (classes[1:] != classes[:-1]))
+    ids, classes, sizes = ids[new], classes[new], sizes[new].astype(np.int64)
+    first = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
+    counts = np.diff(np.append(first, len(ids)))
+    kept = 100 * counts >= PERCENT * sizes[first]
+    ids = ids[np.repeat(kept, counts)]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[kept])), pa.int32()), pa.array(ids))
+    return pa.table({"class": classes[first[kept]], "n": sizes[first[kept]], "ids": lists})
 
 
 def enough(common, n, m):
@@ -201,10 +221,13 @@ def links(docs: DataFrame) -> DataFrame:
     """``(a, b)`` classes that overlap enough, such that all that are linked are connected."""
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
     sent = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(_send(groups), "group long, n long, known boolean, prints binary, owners binary, classes binary, sizes binary")
-    shared = sent.groupBy("group").applyInArrow(_shared, "class long, n long, ids array<long>")
-    sets = shared.groupBy("class").agg(F.first("n").alias("n"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
+
+    def shared_of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return _shared(key, table, groups)
+
+    shared = sent.groupBy("group").applyInArrow(shared_of, "to long, ids binary, classes binary, sizes binary")
+    sets = staged(shared.groupBy("to").applyInArrow(_sets_with_partners, "class long, n long, ids array<long>"), "overlap-sets")
     least = F.ceil(F.col("n") * PERCENT / 100)
-    sets = staged(sets.where(F.size("ids") >= least), "overlap-sets")
 
     # Unshared shingles come first in the common order; these are the shared ones among the first n - least + 1.
     first = sets.select("class", F.explode(F.slice("ids", 1, (F.size("ids") - least + 1).cast("int"))).alias("id"))
