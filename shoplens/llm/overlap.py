@@ -26,13 +26,13 @@ from pyspark.sql import types as T
 from shoplens.llm.columns import annotated, free_name
 from shoplens.llm.components import components
 from shoplens.llm.staging import documents, staged
-from shoplens.llm.words import STEP_BYTES, Texts, bounded, combine, hash_slices, mix, split_words, window_hashes
+from shoplens.llm.words import STEP_BYTES, Texts, bounded, combine, hash_slices, mix, split_words, sums, window_hashes
 
 SHINGLE = 5
 PERCENT = 75
 #: Bytes of text whose shingles meet in one group, and classes that one search indexes.
 GROUP_BYTES = 24 << 20
-BLOCK = 4096
+BLOCK = 2048
 _LOW, _SHORT = np.uint64(32), np.uint64(16)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -204,17 +204,35 @@ def inverted(index: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return rows[order], np.append(starts, len(values)), keys
 
 
-def _search_block(left: pa.Table, right: pa.Table) -> pa.Table:
-    a, b = [], []
-    if len(left) and len(right):
-        arrays = lambda t: [x.values.to_numpy() for x in t.column("ids")]
-        index, sizes, names = arrays(left), left.column("n").to_numpy(), left.column("class").to_numpy()
-        lists = inverted(index)
-        for ids, n, name in zip(arrays(right), right.column("n").to_pylist(), right.column("class").to_pylist()):
-            found = names[search(index, sizes, np.sort(ids), n, lists)]
-            a += [name] * len(found)
-            b += found.tolist()
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _forest(members: pa.Table, others: pa.Table) -> pa.Table:
+    """Links that connect the same classes as all links of ``others`` (the queries) with ``members`` do, without closing circles."""
+    arrays = lambda t: [x.values.to_numpy() for x in t.column("ids")]
+    index, sizes, names = arrays(members), members.column("n").to_numpy(), members.column("class").to_numpy()
+    root, lists, links = np.arange(len(names)), inverted(index), []
+    for ids, n, name in zip(arrays(others), others.column("n").to_pylist(), others.column("class").to_pylist()):
+        joined = np.unique(root[search(index, sizes, np.sort(ids), n, lists)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+        links += [(name, int(names[j])) for j in joined]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _search_part(table: pa.Table) -> pa.Table:
+    """Links within one part of a gathering. ``open`` marks those from the head to a class that it does not link."""
+    names, heads, sizes = (table.column(c).to_numpy() for c in ("class", "head", "n"))
+    lists, at = table.column("ids").combine_chunks(), int(np.flatnonzero(names == heads)[0])
+    ids, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    common = sums(np.isin(ids, ids[ends[at] : ends[at + 1]]), ends)
+    linked = enough(common, sizes, sizes[at]) | (names == heads)
+    asking = table.filter(pa.array(~linked))
+    found = _forest(table, asking) if len(asking) else pa.table({"a": names[:0], "b": names[:0]})
+    a = np.concatenate([heads, found.column("a").to_numpy()])
+    b = np.concatenate([names, found.column("b").to_numpy()])
+    return pa.table({"a": a, "b": b, "open": np.append(~linked, np.zeros(len(found), bool))})
+
+
+def _search_other(left: pa.Table, right: pa.Table) -> pa.Table:
+    return _forest(left, right) if len(left) and len(right) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
 
 def links(docs: DataFrame) -> DataFrame:
@@ -234,23 +252,27 @@ def links(docs: DataFrame) -> DataFrame:
     heads = first.groupBy("id").agg(F.min("class").alias("head"), F.max("class").alias("last")).where("head < last")
     near = staged(first.join(heads, "id").select("head", "class").where("class != head").distinct(), "overlap-near")
 
-    head_sets = sets.select(F.col("class").alias("head"), F.col("n").alias("head_n"), F.col("ids").alias("head_ids"))
-    common = F.size(F.array_intersect("ids", "head_ids"))
-    tried = near.join(sets, "class").join(head_sets, "head").select("head", "class", enough(common, F.col("n"), F.col("head_n")).alias("linked"))
-    tried = staged(tried, "overlap-tried")
-
-    # Only those that their head does not link search the rest of its gathering, in blocks.
-    count = tried.groupBy("head").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open")).where("open > 0 and size > 1")
-    blocks = count.select("head", (F.col("size") / BLOCK).cast("int").alias("parts"), (F.col("open") / BLOCK).cast("int").alias("asks"))
-    all_of = tried.join(blocks, "head").join(sets, "class")
-    every = lambda last: F.explode(F.sequence(F.lit(0), F.col(last)))
+    # A gathering is cut into parts, each with its head, and what the head links does not have to search.
+    parts = staged(near.groupBy("head").agg((F.count("*") / BLOCK).cast("int").alias("last")), "overlap-parts")
     part = lambda last: F.pmod(F.xxhash64("class"), F.col(last) + 1).cast("int")
-    index = all_of.select("head", part("parts").alias("part"), every("asks").alias("ask"), "class", "n", "ids")
-    asked = all_of.where(~F.col("linked")).select("head", every("parts").alias("part"), part("asks").alias("ask"), "class", "n", "ids")
+    every = lambda last: F.explode(F.sequence(F.lit(0), F.col(last)))
+    placed = near.join(parts, "head").select("head", part("last").alias("part"), "class")
+    placed = placed.unionByName(parts.select("head", every("last").alias("part"), F.col("head").alias("class")))
+    within = placed.join(sets, "class").groupBy("head", "part").applyInArrow(_search_part, "a long, b long, open boolean")
+    within = staged(within, "overlap-within")
+
+    # Those left open search the other parts too, where there are any.
+    open_ones = within.where("open").select(F.col("a").alias("head"), F.col("b").alias("class")).join(parts.where("last > 0"), "head")
+    open_ones = staged(open_ones, "overlap-open")
+    asks = open_ones.groupBy("head").agg((F.count("*") / BLOCK).cast("int").alias("asks"), F.first("last").alias("last"))
+    index = near.join(asks, "head").select("head", part("last").alias("part"), every("asks").alias("ask"), "class").join(sets, "class")
+    asked = open_ones.join(asks.select("head", "asks"), "head")
+    asked = asked.select("head", part("last").alias("own"), every("last").alias("part"), part("asks").alias("ask"), "class")
+    asked = asked.where("part != own").drop("own").join(sets, "class")
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of the index
     keys = ["head", "part", "ask"]
-    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search_block, "a long, b long")
-    return tried.where("linked").select(F.col("head").alias("a"), F.col("class").alias("b")).unionByName(found.where("a != b"))
+    across = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search_other, "a long, b long")
+    return within.where("not open and a != b").select("a", "b").unionByName(across)
 
 
 def grouped(docs: DataFrame, out: str) -> DataFrame:
