@@ -128,7 +128,7 @@ def _review_cohort(t: ShopTables) -> DataFrame:
 
 
 def _last_control_session(t: ShopTables) -> DataFrame:
-    home_sessions = t.pageviews.where(F.col(URL) == CONTROL_LANDER).select(SESSION)
+    home_sessions = t.pageviews.where(F.col(URL) == CONTROL_LANDER).select(SESSION).distinct()
     seen = _review_cohort(t).join(home_sessions, SESSION, "left_semi")
     return seen.agg(F.max(SESSION).alias("last_control_session_id"))
 
