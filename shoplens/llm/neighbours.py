@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.staging import staged
 
-#: Pivots, and how many of them represent a vector.
-PIVOTS, NEAR = 256, 128
+#: Pivots, and how many of them represent a vector. A query reads NEAR * NEAR / PIVOTS entries for each vector.
+PIVOTS, NEAR = 512, 64
 #: Share of a block that is ranked exactly, and the least number of vectors.
-RERANKED, LEAST = 0.2, 400
+RERANKED, LEAST = 0.1, 400
 #: Vectors in a block of the index, and queries that visit it at once.
 BLOCK, QUERIES = 8192, 4096
 
