@@ -117,6 +117,9 @@ def _send(groups: int):
     return work
 
 
+SHARED = "to long, ids binary, classes binary, sizes binary, counts binary"
+
+
 def _ids(prints: np.ndarray, group: int) -> np.ndarray:
     """Identity of a shingle across groups."""
     return combine(prints, np.full(len(prints), group, np.uint64))
@@ -143,19 +146,22 @@ def _shared(key: tuple[pa.Scalar, ...], table: pa.Table, groups: int) -> pa.Tabl
     hit = known | np.append(False, same) | np.append(same, False)
     ids, classes, sizes = ids[hit], classes[hit], sizes[hit]
     to = classes % groups
-    order = np.argsort(to, kind="stable")
-    cuts = np.searchsorted(to[order], np.arange(groups + 1))
-    parts = [(g, order[a:b]) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.table(
-        {"to": pa.array([g for g, _ in parts], pa.int64())}
-        | {name: pa.array([v[o].tobytes() for _, o in parts], pa.binary()) for name, v in (("ids", ids), ("classes", classes), ("sizes", sizes))}
-    )
+    order = np.lexsort((classes, to))
+    ids, classes, sizes, to = (x[order] for x in (ids, classes, sizes, to))
+    first = np.flatnonzero(np.append(True, classes[1:] != classes[:-1])) if len(ids) else np.zeros(0, np.int64)
+    counts = np.diff(np.append(first, len(ids))).astype("<i4")
+    # A class is named once for all its shingles.
+    columns = {"ids": (ids, to), "classes": (classes[first], to[first]), "sizes": (sizes[first], to[first]), "counts": (counts, to[first])}
+    goals = np.unique(to)
+    cut = lambda values, own: [values[a:b].tobytes() for a, b in zip(np.searchsorted(own, goals), np.searchsorted(own, goals, "right"))]
+    return pa.table({"to": pa.array(goals, pa.int64())} | {name: pa.array(cut(*c), pa.binary()) for name, c in columns.items()})
 
 
 def _sets_with_partners(table: pa.Table) -> pa.Table:
     """Classes of which enough shingles are shared, with those shingles in order."""
     joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    ids, classes, sizes = joined("ids", np.int64), joined("classes", np.int64), joined("sizes", "<i4")
+    ids, counts = joined("ids", np.int64), joined("counts", "<i4")
+    classes, sizes = np.repeat(joined("classes", np.int64), counts), np.repeat(joined("sizes", "<i4"), counts)
     order = np.lexsort((ids, classes))
     ids, classes, sizes = ids[order], classes[order], sizes[order]
     new = np.append(True, (ids[1:] != ids[:-1]) | (classes[1:] != classes[:-1]))
@@ -243,7 +249,7 @@ def links(docs: DataFrame) -> DataFrame:
     def shared_of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _shared(key, table, groups)
 
-    shared = sent.groupBy("group").applyInArrow(shared_of, "to long, ids binary, classes binary, sizes binary")
+    shared = sent.groupBy("group").applyInArrow(shared_of, SHARED)
     sets = staged(shared.groupBy("to").applyInArrow(_sets_with_partners, "class long, n long, ids array<long>"), "overlap-sets")
     least = F.ceil(F.col("n") * PERCENT / 100)
 
@@ -258,17 +264,19 @@ def links(docs: DataFrame) -> DataFrame:
     every = lambda last: F.explode(F.sequence(F.lit(0), F.col(last)))
     placed = near.join(parts, "head").select("head", part("last").alias("part"), "class")
     placed = placed.unionByName(parts.select("head", every("last").alias("part"), F.col("head").alias("class")))
-    within = placed.join(sets, "class").groupBy("head", "part").applyInArrow(_search_part, "a long, b long, open boolean")
+    # Places are written first: their size is known then, and sets only move for the join where places are many.
+    within = staged(placed, "overlap-placed").join(sets, "class").groupBy("head", "part").applyInArrow(_search_part, "a long, b long, open boolean")
     within = staged(within, "overlap-within")
 
     # Those left open search the other parts too, where there are any.
     open_ones = within.where("open").select(F.col("a").alias("head"), F.col("b").alias("class")).join(parts.where("last > 0"), "head")
     open_ones = staged(open_ones, "overlap-open")
     asks = open_ones.groupBy("head").agg((F.count("*") / BLOCK).cast("int").alias("asks"), F.first("last").alias("last"))
-    index = near.join(asks, "head").select("head", part("last").alias("part"), every("asks").alias("ask"), "class").join(sets, "class")
+    index = near.join(asks, "head").select("head", part("last").alias("part"), every("asks").alias("ask"), "class")
+    index = staged(index, "overlap-index").join(sets, "class")
     asked = open_ones.join(asks.select("head", "asks"), "head")
     asked = asked.select("head", part("last").alias("own"), every("last").alias("part"), part("asks").alias("ask"), "class")
-    asked = asked.where("part != own").drop("own").join(sets, "class")
+    asked = staged(asked.where("part != own").drop("own"), "overlap-asked").join(sets, "class")
     asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of the index
     keys = ["head", "part", "ask"]
     across = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search_other, "a long, b long")
