@@ -16,32 +16,30 @@ HIT = "website_pageview_id"
 URL = "pageview_url"
 
 
-URL_TAG = "url_tag"
+URL_TAGS = ["url_tag", "second_url_tag"]
 
 
-def url_tag() -> Column:
-    """64-bit hash of the URL. "URL at the lowest hit id" aggregates carry this tag instead of the text:
-    a fixed-width aggregation buffer keeps them hash aggregates, where a string buffer would force a
-    sort of every input row; the text is put back afterwards from the small URL dictionary. Worth it
-    when the aggregate spans the whole log; on date-filtered or cohort inputs the sort is small and the
-    extra dictionary join costs more than it saves."""
-    return F.xxhash64(F.col(URL))
+def url_tags() -> list[Column]:
+    """Two 64-bit hashes of the URL with different seeds, which together tell any number of URLs apart.
+    "URL at the lowest hit id" aggregates carry these tags instead of the text: a fixed-width aggregation
+    buffer keeps them hash aggregates, where a string buffer would force a sort of every input row; the
+    text is put back afterwards from the URL dictionary. Worth it when the aggregate spans the whole log;
+    on date-filtered or cohort inputs the sort is small and the extra dictionary join costs more than it
+    saves."""
+    return [F.xxhash64(F.col(URL)), F.xxhash64(F.lit("second"), F.col(URL))]
 
 
-def url_names(hits: DataFrame) -> DataFrame:
-    """``url_tag`` and URL for every distinct URL of ``hits`` (NULL included); the query fails rather
-    than answer wrongly if two URLs ever share a tag."""
-    names = hits.select(URL).distinct().select(url_tag().alias(URL_TAG), URL)
-    return names.groupBy(URL_TAG).agg(F.min(URL).alias(URL), F.count("*").alias("urls")).select(
-        URL_TAG, F.when(F.col("urls") == 1, F.col(URL)).otherwise(F.raise_error(F.lit("two URLs share a tag"))).alias(URL)
-    )
+def entry_tags(hits: DataFrame) -> DataFrame:
+    """Per visit: the URL tags of its lowest hit id."""
+    return hits.groupBy(SESSION).agg(*[F.min_by(tag, HIT).alias(name) for name, tag in zip(URL_TAGS, url_tags())])
 
 
-def with_url(df: DataFrame, tag: str, out: str, hits: DataFrame) -> DataFrame:
-    """``df`` with its URL tag column ``tag`` replaced by the URL text as ``out``, looked up among the
-    URLs of ``hits`` (a small dictionary; adaptive execution broadcasts it once its size is measured)."""
-    names = url_names(hits).select(F.col(URL_TAG).alias(tag), F.col(URL).alias(out))
-    return df.join(names, tag, "left").select(*[c for c in df.columns if c != tag], out)
+def with_url(df: DataFrame, out: str, hits: DataFrame) -> DataFrame:
+    """``df`` with its URL tags replaced by the URL text as ``out``, looked up among the URLs of ``hits``
+    (adaptive execution broadcasts this dictionary where its measured size allows)."""
+    tags = [tag.alias(name) for name, tag in zip(URL_TAGS, url_tags())]
+    names = hits.select(URL).distinct().select(*tags, F.col(URL).alias(out))
+    return df.join(names, URL_TAGS, "left").select(*[c for c in df.columns if c not in URL_TAGS], out)
 
 
 def unique_hits(pageviews: DataFrame) -> DataFrame:

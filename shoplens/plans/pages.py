@@ -10,12 +10,12 @@ from shoplens.operators.pages import (
     HIT,
     SESSION,
     URL,
-    URL_TAG,
+    URL_TAGS,
     bounce_summary,
+    entry_tags,
     first_eligible_hits,
     landings,
     pages_viewed,
-    url_tag,
     with_url,
 )
 from shoplens.plans import sqltext as q
@@ -81,12 +81,11 @@ SELECT website_session_id, min_pageview_id, landing_page FROM l
 def top_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions entering on each page (URL of the lowest hit id), over all hits.
 
-    Visits are counted per URL tag (a hash aggregate over the whole log); the few tags are then named.
+    Visits are counted per pair of URL tags (a hash aggregate over the whole log); the few tags are then named.
     """
     pv = load_shop(spark, tables_dir).pageviews
-    entry = pv.groupBy(SESSION).agg(F.min_by(url_tag(), HIT).alias(URL_TAG))
-    counts = entry.groupBy(URL_TAG).agg(F.count("*").alias("sessions_hitting_this_lander"))
-    return with_url(counts, URL_TAG, "landing_page", pv).select("landing_page", "sessions_hitting_this_lander")
+    counts = entry_tags(pv).groupBy(*URL_TAGS).agg(F.count("*").alias("sessions_hitting_this_lander"))
+    return with_url(counts, "landing_page", pv).select("landing_page", "sessions_hitting_this_lander")
 
 
 TOP_ENTRY_PAGES_SQL = f"""
