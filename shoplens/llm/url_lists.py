@@ -4,8 +4,9 @@ A list is a log of dated entries: a host name (with all hosts below it) or a who
 log becomes intervals in which an entry is active, and an as-of join looks up each capture's URL, host and
 parent domains at its fetch time. Equal URLs fetched at the same time are judged once.
 
-If an entry is added and removed on the same date, it counts as added. Entries without a pattern or date are
-ignored. Captures without a URL or a fetch time match nothing and are allowed.
+A #fragment names a place within a page, so it is left out of entries and captures alike. If an entry is added
+and removed on the same date, it counts as added. Entries without a pattern or date are ignored.
+Captures without a URL or a fetch time match nothing and are allowed.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
+def _page(url) -> F.Column:
+    return F.regexp_replace(F.lower(url), "#.*$", "")
+
+
 def intervals(entries: DataFrame) -> DataFrame:
     """``pattern``, ``since`` and ``until`` (exclusive, null: still active) from ``pattern``, ``listed`` (false:
     removed) and ``day``."""
-    dated = entries.where("pattern is not null and day is not null").select(F.lower(F.rtrim("pattern")).alias("pattern"), "day", F.coalesce("listed", F.lit(True)).alias("listed"))
+    dated = entries.where("pattern is not null and day is not null").select(_page(F.rtrim("pattern")).alias("pattern"), "day", F.coalesce("listed", F.lit(True)).alias("listed")).where("pattern != ''")
     by_day = dated.groupBy("pattern", "day").agg(F.max("listed").alias("listed"))
     following = F.lead("day").over(Window.partitionBy("pattern").orderBy("day"))
     return by_day.withColumn("until", following).where("listed").select("pattern", F.col("day").alias("since"), "until")
@@ -27,10 +32,9 @@ def intervals(entries: DataFrame) -> DataFrame:
 
 def lookups(url) -> F.Column:
     """What an entry can name to match ``url``: the URL itself, its host, and every parent domain."""
-    url = F.lower(url)
-    labels = F.split(F.regexp_extract(url, HOST, 1), r"\.")
+    labels = F.split(F.regexp_extract(F.lower(url), HOST, 1), r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    return F.array_distinct(F.array_append(domains, F.regexp_replace(url, "#.*$", "")))
+    return F.array_distinct(F.array_append(domains, _page(url)))
 
 
 def judged(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: str = "fetched") -> DataFrame:

@@ -197,3 +197,11 @@ def test_url_lists(spark):
     captures = spark.createDataFrame([(i, *a) for i, a in enumerate([*asked, asked[0]])], "pattern int, url string, fetched date")
     found = url_lists.judged(captures, spark.createDataFrame(log, "pattern string, listed boolean, day date"))
     assert {r.pattern: r.matched for r in found.collect()} == {0: ["example.com"], 1: [], 2: [], 3: ["http://b.org/x"], 4: [], 5: [], 6: ["example.com"]}
+
+
+def test_listed_url_with_fragment(spark):
+    log = [("http://b.org/x#Part", True, date(2024, 1, 1)), ("#part", True, date(2024, 1, 1))]
+    asked = ["http://b.org/x#Part", "http://b.org/x", "http://b.org/x#other", "http://b.org/y#Part", "no host"]
+    captures = spark.createDataFrame([(u, date(2024, 3, 1)) for u in asked], "url string, fetched date")
+    found = url_lists.judged(captures, spark.createDataFrame(log, "pattern string, listed boolean, day date"))
+    assert {r.url: r.matched for r in found.collect()} == {u: ["http://b.org/x"] * (i < 3) for i, u in enumerate(asked)}
