@@ -33,8 +33,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1024 tokens."""
-    return packing.packed(staged(packing.tokenized(docs, with_ids=False), "pipeline-pieces"))
+    """Token ids of every piece of every document, and its place in a sequence of 1024 tokens."""
+    return packing.packed(packing.tokenized(docs))
 
 
 STAGES = [

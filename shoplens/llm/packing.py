@@ -4,7 +4,8 @@ A document longer than a sequence is cut into full pieces; only its first piece
 share a sequence depends only on how many pieces of each length there are, at most as many numbers as a
 sequence has tokens. The plan is made on those: the longest pieces are filled up exactly by a single length,
 a sum of two or a sum of three that is still available, as many times as the counts allow; what can't be
-filled exactly is placed by best fit. Each piece then finds its place by its number among equal lengths.
+filled exactly is placed by best fit. Each piece then finds its place by its number among equal lengths. The
+task that writes a piece numbers it, and moves on by the pieces of earlier tasks, so token ids are not sorted.
 
 Null texts are empty, and an empty text is its end token alone. Repeated rows are pieces of their own.
 """
@@ -19,17 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.numbering import numbered
 from shoplens.llm.staging import documents, staged
 from shoplens.llm.words import bounded
 
 SEQUENCE = 1024
 END_ID = 2
-CELL_ROWS = 50_000
 
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,14 +46,14 @@ def encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
-    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, unless ``with_ids`` is
-    false, the ``ids`` themselves (little-endian 32-bit).
+def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE) -> DataFrame:
+    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and the ``ids``
+    themselves (little-endian 32-bit).
 
     ``ranks`` is the vocabulary's rank file on every executor; default: the one in ``TOKENIZER_DIR``.
     """
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches):
         encode = encoder(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
@@ -65,12 +65,12 @@ def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE,
                 starts = [0, *range(first, len(ids), length)]
                 for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     data = ids[a:b].tobytes()
-                    rows.append((doc, i, a, b - a, zlib.crc32(data), data)[: len(names)])
+                    rows.append((doc, i, a, b - a, zlib.crc32(data), data))
             kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def fillers(gap: int, left: np.ndarray) -> Iterator[tuple[int, ...]]:
@@ -140,29 +140,47 @@ def places(made: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(runs), np.int64).reshape(-1, 4).T
 
 
-def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
-    """``pieces`` (``doc_id``, ``piece``, ``start``, ``length`` and others) with ``sequence_id`` and ``offset``.
+def _numbered(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces``, written, with the ``_task`` that wrote each and its ``_nth`` place among equal lengths there."""
+    names = [*pieces.columns, "_task", "_nth"]
 
-    ``pieces`` is read twice and should be a written table.
-    """
-    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``length`` rows
-    sizes, firsts, sequences, offsets = places(plan(counts, length))
-    keys = sizes << 48 | firsts
+    def number(batches):
+        task, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
+        for batch in batches:
+            sizes = batch.column("length").to_numpy()
+            order = np.argsort(sizes, kind="stable")
+            ranked, nth = sizes[order], np.empty(len(sizes), np.int64)
+            nth[order] = seen[ranked] + np.arange(len(sizes)) - np.searchsorted(ranked, ranked)
+            seen += np.bincount(sizes, minlength=length + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), task)), pa.array(nth)], names)
+
+    schema = T.StructType([*pieces.schema.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
+    return staged(pieces.mapInArrow(number, schema), "pack-pieces")
+
+
+def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
+    """``pieces`` (``doc_id``, ``piece``, ``start``, ``length`` and others) with ``sequence_id`` and ``offset``."""
+    written = _numbered(pieces, length)
+    sizes = staged(written.groupBy("length", "_task").count(), "pack-sizes")
+    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most ``length`` rows
+    runs, firsts, sequences, offsets = places(plan(counts, length))
+    keys = runs << 48 | firsts
     names = [*pieces.columns, "sequence_id", "offset"]
 
     def place(batches):
         for batch in batches:
-            size, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            size, number = (batch.column(c).to_numpy() for c in ("length", "_number"))
             run = np.searchsorted(keys, size << 48 | number, "right") - 1
             found = [pa.array(sequences[run] + number - firsts[run]), pa.array(offsets[run])]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in names[:-2]] + found, names)
 
-    order = [c for c in pieces.columns if c != "length"]
-    ranked = numbered(pieces, "length", order, "number", max(counts.values(), default=0) // CELL_ROWS + 1)
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("_task")) - F.col("count")
+    ranked = written.join(sizes.select("length", "_task", before.alias("_before")), ["length", "_task"])
     schema = T.StructType([*pieces.schema.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
-    return ranked.select(*pieces.columns, F.col("number").cast("long").alias("number")).mapInArrow(place, schema)
+    return ranked.select(*pieces.columns, (F.col("_before") + F.col("_nth")).alias("_number")).mapInArrow(place, schema)
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place and checksum of every piece of every document."""
-    return packed(staged(tokenized(documents(spark, tables_dir), with_ids=False), "pack-pieces"))
+    """Place of every piece of every document, and the checksum of the ids placed there."""
+    rows = packed(tokenized(documents(spark, tables_dir)))
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

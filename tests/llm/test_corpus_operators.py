@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions, on small made-up texts with nulls, ties, repeated rows and odd sizes."""
 
 import itertools
+import os
 import random
 import re
 import zlib
@@ -10,6 +11,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shoplens.llm import mixing, neighbours, overlap, packing, passages, personal, quality, shards, url_lists, warc
 from shoplens.llm.components import components
 
@@ -170,6 +172,17 @@ def test_packing(docs, empty):
     assert packing.packed(packing.tokenized(empty)).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_the_texts(spark, docs):
+    rows = corpus_pipeline.sequences(spark, docs, "").collect()
+    encoding = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = Counter()
+    for _, pieces in itertools.groupby(sorted((r for r in rows if r.doc_id not in (None, 7)), key=lambda r: (r.doc_id, r.piece)), key=lambda r: r.doc_id):
+        ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()
+        assert ids[-1] == packing.END_ID
+        texts[encoding.decode(ids[:-1])] += 1
+    assert texts == Counter(r.text or "" for r in docs.collect() if r.doc_id not in (None, 7))
+
+
 def test_packing_plan_uses_every_piece():
     draw = random.Random(2)
     for _ in range(30):
