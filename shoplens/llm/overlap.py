@@ -296,12 +296,12 @@ def grouped(docs: DataFrame, out: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest id, and of repeated ids one text.
 
-    Documents without shingles all stay.
+    A document without an id stands for its group only if no other has one. Documents without shingles all stay.
     """
     out = free_name(docs, "sets")
     found = grouped(docs, out).select("doc_id", f"{out}.*").where("component is not null")
-    chosen = found.groupBy("component").agg(F.min_by("class", F.struct("doc_id", "class")).alias("class"), F.min("doc_id").alias("kept_id"))
-    chosen = staged(chosen.select("class", "kept_id"), "overlap-chosen")
+    chosen = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "class")).alias("first"))
+    chosen = staged(chosen.select("first.class", F.col("first.doc_id").alias("kept_id")), "overlap-chosen")
     named = annotated(docs, out, SETS, _sets)
     row = free_name(docs, "number")
     same = (named[out]["class"] == chosen["class"]) & named["doc_id"].eqNullSafe(chosen["kept_id"])

@@ -81,6 +81,13 @@ def test_overlap(docs, empty):
     assert overlap.grouped(empty, "sets").count() == 0
 
 
+def test_near_copies_without_id(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, text + " more"), (4, text), (3, text + " again"), (None, "only one here has no id at all")]
+    kept = overlap.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 2 and {tuple(r) for r in kept} == set(rows[2:])
+
+
 def test_search_probes_long_lists():
     draw = np.random.default_rng(3)
     base = np.sort(draw.choice(10_000, 60, False))
