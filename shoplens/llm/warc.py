@@ -4,8 +4,8 @@
 every digest, and writes one record a page: a ``response`` with its payload, or a ``revisit`` that refers to
 the original. ``read_archive`` reads the records back in splits of any size.
 
-Records are told apart by the line that opens them. A payload that holds such a line itself is stored with
-chunked transfer encoding, cut inside the line. Null pages are empty ones. Rows with the same id and the same
+Records are told apart by the line that opens them, after an empty one. A payload that holds such a line itself,
+or begins with it, is stored with chunked transfer encoding, cut inside the line. Null pages are empty ones. Rows with the same id and the same
 payload can't be told apart and are all responses, and so is a page without an id.
 """
 
@@ -46,7 +46,7 @@ def record(page_id: int | None, url: bytes | None, payload: bytes, refers_to: in
     """One record, without the two empty lines that end it."""
     name = lambda i: f"<urn:x-page:{'none' if i is None else i}>"
     http = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8"]
-    if END + VERSION in payload:
+    if END + VERSION in END + payload:  # the HTTP header ends in END
         http.append("Transfer-Encoding: chunked")
     http_head = "\r\n".join(http).encode() + END
     body = b"" if refers_to is not None else chunked(payload) if len(http) > 2 else payload
@@ -66,7 +66,7 @@ def record(page_id: int | None, url: bytes | None, payload: bytes, refers_to: in
 
 def chunked(payload: bytes) -> bytes:
     """HTTP chunks that each end inside an opening line, so that none is left whole."""
-    parts = payload.replace(END + VERSION, END + VERSION[:4] + b"\0cut\0" + VERSION[4:]).split(b"\0cut\0") if b"\0cut\0" not in payload else [payload[i : i + 8] for i in range(0, len(payload), 8)]
+    parts = payload.replace(VERSION, VERSION[:4] + b"\0cut\0" + VERSION[4:]).split(b"\0cut\0") if b"\0cut\0" not in payload else [payload[i : i + 8] for i in range(0, len(payload), 8)]
     return b"".join(b"%x\r\n%b\r\n" % (len(p), p) for p in parts if p) + b"0\r\n\r\n"
 
 

@@ -148,10 +148,12 @@ def test_neighbours(spark):
 def test_archive_round_trip(spark, tmp_path):
     tricky = "a\r\n\r\nWARC/1.1\r\nb\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a.example/ü x", tricky), (2, None, "same"), (3, "http://c.example", "same"), (4, "u", None), (5, "u", ""), (6, "u", "end\r\n"), (None, "u", "same")]
+    openings = {7: "WARC/1.1\r\n", 8: "WARC/1.1\r\nb", 9: "\r\nWARC/1.1\r\n" + tricky, 10: "WARC/1.1\r\n\0cut\0"}
+    pages += [(i, "u", text) for i, text in openings.items()]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), str(tmp_path / "w"))
     found = {r.page_id: r for r in warc.read_archive(spark, str(tmp_path / "w"), payloads=True).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.record_type == "revisit"} == {3: ("revisit", 2), 5: ("revisit", 4)}
-    assert {i: bytes(r.payload).decode() for i, r in found.items() if r.record_type == "response"} == {1: tricky, 2: "same", 4: "", 6: "end\r\n", None: "same"}
+    assert {i: bytes(r.payload).decode() for i, r in found.items() if r.record_type == "response"} == {1: tricky, 2: "same", 4: "", 6: "end\r\n", None: "same", **openings}
 
 
 def test_mixing(docs, empty):
