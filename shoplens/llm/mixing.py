@@ -6,7 +6,7 @@ inclusion odds and taken in that order until the target's words are reached. The
 the document itself and a seed, so reruns agree.
 
 The cut between taken and untaken documents comes from sums over bins of the order, and only the bin that
-holds the cut is sorted; no task sees a whole source. Documents without words are never taken. Sources are
+holds the cut is sorted; no task sees a whole source. A source that takes whole copies only has no cut. Documents without words are never taken. Sources are
 compared by code point, null last.
 """
 
@@ -32,10 +32,16 @@ def _size() -> F.Column:
 
 
 def _order(included, seed: int, preference: str | None):
-    """Position of a document in its source's order, from 0 to 1: its random odds divided by its inclusion odds."""
+    """Position of a document in its source's order, from 0 to 1: its random odds divided by its inclusion odds.
+
+    Inclusion odds count relative to those of the source, which spreads every source evenly over the bins.
+    """
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    wanted = F.least(included * (F.greatest(F.col(preference), F.lit(1e-9)) if preference else 1), F.lit(1 - 1e-9))
-    ratio = chance / (1 - chance) * (1 - wanted) / F.greatest(wanted, F.lit(1e-12))
+    if not preference:
+        return chance
+    bounded = lambda share: F.greatest(F.least(share, F.lit(1 - 1e-9)), F.lit(1e-12))
+    usual, wanted = bounded(included), bounded(included * F.greatest(F.col(preference), F.lit(1e-9)))
+    ratio = chance / (1 - chance) * (usual / (1 - usual)) * ((1 - wanted) / wanted)
     return ratio / (1 + ratio)
 
 
@@ -71,7 +77,8 @@ def plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHA
     rows = staged(_with_source(sized, targets).select(*columns), "mix-order").withColumn("bin", F.floor(F.col("at") * BINS))
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
-    cut = _with_source(bins.withColumn("upto", upto), targets).where(F.col("upto") >= F.col("wanted"))
+    # The last document taken may pass the target by half its words, so less than half a word takes none.
+    cut = _with_source(bins.withColumn("upto", upto), targets.where("wanted >= 0.5")).where(F.col("upto") >= F.col("wanted"))
     cut = cut.groupBy("source").agg(F.min_by(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"), "wanted"), "bin").alias("cut"))
     cut = staged(cut.select("source", F.col("cut.bin").alias("cut_bin"), "cut.before", "cut.wanted"), "mix-bins")
     inside = _with_source(rows, cut).where(F.col("bin") == F.col("cut_bin"))

@@ -169,6 +169,13 @@ def test_mixing(docs, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_mixing_sorts_no_source_that_is_taken_whole(spark):
+    rows = [(i, "a b c", "abc"[i % 3]) for i in range(300)] + [(i, "d e", "aa") for i in range(300, 310)]
+    made = {r.source: r for r in mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 9, 1, 1)).collect()}
+    assert made["aa"].target == 2 * made["aa"].source_size and made["aa"].whole == 2 and made["aa"].cut_bin is None
+    assert made["a"].cut_bin is not None
+
+
 def test_packing(docs, empty):
     pieces = packing.tokenized(docs, length=64).persist()
     rows = packing.packed(pieces, length=64).collect()
