@@ -7,8 +7,8 @@ distance are ranked by their exact inner product with the query.
 
 Equal vectors are searched once: a class keeps the smallest ids, as many as an answer can hold, so no copy that
 could be in an answer is missed. Vectors of unequal length get one more coordinate that makes them equal, so
-that near pivots stand for large inner products. Vectors that are null, zero, of another dimension than the
-pivots, or that hold a null or non-finite component take no part, and neither do rows without an id.
+that near pivots stand for large inner products. Vectors that are null, zero, of another dimension than most,
+or that hold a null or non-finite component take no part, and neither do rows without an id.
 """
 
 from __future__ import annotations
@@ -79,19 +79,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_column: str = "vec_id"
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     """
     rows = usable(vectors, id_column, column)
+    usual = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if not usual:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width = usual.width
+    rows = rows.where(F.size("vector") == width)
     classes = staged(_classes(rows, k + 1).withColumn("class", F.xxhash64("vector")), "vector-classes")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     sample = classes.orderBy("class").limit(PIVOTS).select("vector").collect()
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample[0].vector)
-    classes = classes.where(F.size("vector") == width)
     count, longest = classes.agg(F.count("*"), F.max(length)).first()
-    pivots = np.array([r.vector for r in sample if len(r.vector) == width])
+    pivots = np.array([r.vector for r in sample])
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(1), 0))])
 
     asked = rows.where(is_query(F.col("id"))).select(F.col("id").alias("query_id"), "vector")
-    asked = staged(asked.where(F.size("vector") == width), "vector-queries")
+    asked = staged(asked, "vector-queries")
     distinct = asked.select("vector").distinct()
     blocks, groups = count // BLOCK + 1, asked.count() // QUERIES + 1
     part = lambda n: F.pmod(F.xxhash64(F.lit("part"), "vector"), F.lit(n)).cast("int")

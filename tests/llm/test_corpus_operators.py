@@ -145,6 +145,13 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 45 * 20 and len(found) == 45 * 20
 
 
+def test_neighbours_keep_the_usual_dimension(spark):
+    usual = [(i, [1.0 + i % 3, 2.0, 3.0]) for i in range(60)]
+    cut_short = [(100 + i, [1.0 + i, 2.0]) for i in range(40)]  # made-up damage
+    found = neighbours.nearest(spark.createDataFrame(usual + cut_short, "vec_id long, embedding array<double>"), lambda i: i % 20 == 0, k=5).collect()
+    assert Counter(r.query_id for r in found) == {0: 5, 20: 5, 40: 5} and all(r.vec_id % 3 == 2 for r in found)
+
+
 def test_archive_round_trip(spark, tmp_path):
     tricky = "a\r\n\r\nWARC/1.1\r\nb\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a.example/ü x", tricky), (2, None, "same"), (3, "http://c.example", "same"), (4, "u", None), (5, "u", ""), (6, "u", "end\r\n"), (None, "u", "same")]
