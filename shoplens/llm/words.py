@@ -139,3 +139,11 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive ``offsets``."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return np.diff(total[offsets])
+
+
+def translated(array: pa.Array, table: np.ndarray) -> pa.Array:
+    """The binary ``array`` with every byte replaced by its entry in ``table``; nulls become empty."""
+    array = array.fill_null(b"")
+    offsets, raw = offsets_of(array), array.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
+    return pa.Array.from_buffers(pa.large_binary(), len(array), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data])])
