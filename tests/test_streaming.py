@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.tables import read_table
 from shoplens.streaming.daily_traffic import STREAM_DAILY_TRAFFIC_SQL, read_daily, run_daily_traffic
+from shoplens.streaming.open_carts import STREAM_OPEN_CARTS_SQL, read_open_carts, read_states, run_open_carts
 from shoplens.streaming.pageviews import STREAM_PAGEVIEWS_DEDUP_SQL, run_pageview_dedup
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
@@ -70,3 +71,30 @@ def test_daily_traffic_orders_sit_under_their_session_month(spark):
     pending = placed.where(F.col("month") == "pending")
     assert pending.count() > 0
     assert pending.where(F.col("website_session_id") % 4 != 0).where(F.col("session_month").isNotNull()).count() == 0
+
+
+def test_open_carts_restart(spark):
+    src = tables_dir("odd")
+    hits = read_table(spark, src, "website_pageviews")
+    landing, root = scratch(), scratch()
+    # Thank-you hits of some visits come before their cart hits, and those of others only in the second delivery.
+    last = F.lower(F.trim("pageview_url")) == "/thank-you-for-your-order"
+    late = F.when(last, F.col("website_session_id") % 2 == 0).otherwise(F.col("website_session_id") % 2 == 1)
+    _deliver(hits.where(~late), f"{landing}/a", 3)
+    run_open_carts(spark, f"{landing}/*", root, files_a_batch=1, merge_every=2)
+    _deliver(hits, f"{landing}/b", 2)
+    run_open_carts(spark, f"{landing}/*", root, files_a_batch=1, merge_every=2)
+    assert_same_rows(read_open_carts(spark, root), duck_for(src), STREAM_OPEN_CARTS_SQL)
+    run_open_carts(spark, f"{landing}/*", root)  # nothing new has arrived
+    assert_same_rows(read_open_carts(spark, root), duck_for(src), STREAM_OPEN_CARTS_SQL)
+
+
+def test_open_carts_merge_again_after_a_stop(spark):
+    """The merged table of a batch that stopped before it was committed is written anew from the same states."""
+    root, schema = scratch(), "website_session_id long, first_cart_at timestamp_ntz, in_cart boolean, step int"
+    for n, rows in enumerate([[(1, None, True, 1)], [(1, None, False, 4), (2, None, True, 3)], [(3, None, False, 2)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/batch={n}")
+    for _ in range(2):
+        read_states(spark, root, 1).write.mode("overwrite").parquet(f"{root}/merged=1")
+        assert sorted(r.website_session_id for r in read_states(spark, root).collect()) == [1, 2, 3]
+        assert [(r.website_session_id, r.last_step) for r in read_open_carts(spark, root).collect()] == [(2, "billing")]
