@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -284,30 +284,36 @@ def links(docs: DataFrame) -> DataFrame:
 
 
 def grouped(docs: DataFrame, out: str) -> DataFrame:
-    """Rows ``doc_id`` and struct ``out`` of ``n_shingles`` and ``component``: equal for documents that are linked, directly
-    or through others; null for a document without shingles."""
-    members = staged(annotated(docs.select("doc_id", "text"), out, SETS, _sets).select("doc_id", f"{out}.*"), "overlap-members")
+    """Rows ``doc_id`` and struct ``out`` of ``n_shingles``, ``component`` and ``text_hash``. Components are equal for
+    documents that are linked, directly or through others, and null for a document without shingles."""
+    members = annotated(docs.select("doc_id", "text"), out, SETS, _sets).select("doc_id", F.xxhash64("text").alias("text_hash"), f"{out}.*")
+    members = staged(members, "overlap-members")
     roots = components(links(docs))
     joined = members.join(roots, members["class"] == roots["node"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "class"))
-    return joined.select("doc_id", F.struct("n_shingles", component.alias("component"), "class").alias(out))
+    return joined.select("doc_id", F.struct("n_shingles", component.alias("component"), "text_hash").alias(out))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest id, and of repeated ids one text.
 
     A document without an id stands for its group only if no other has one. Documents without shingles all stay.
+    Ids and hashes of the texts say which rows stay, so only repeated rows of a chosen text are moved and compared.
     """
     out = free_name(docs, "sets")
     found = grouped(docs, out).select("doc_id", f"{out}.*").where("component is not null")
-    chosen = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "class")).alias("first"))
-    chosen = staged(chosen.select("first.class", F.col("first.doc_id").alias("kept_id")), "overlap-chosen")
-    named = annotated(docs, out, SETS, _sets)
-    row = free_name(docs, "number")
-    same = (named[out]["class"] == chosen["class"]) & named["doc_id"].eqNullSafe(chosen["kept_id"])
-    kept = named.where(F.col(out)["n_shingles"] > 0).join(chosen, same, "left_semi")
-    kept = kept.withColumn(row, F.row_number().over(Window.partitionBy("doc_id", F.col(out)["class"]).orderBy("text"))).where(F.col(row) == 1)
-    return kept.select(*docs.columns).unionByName(named.where(F.col(out)["n_shingles"] == 0).select(*docs.columns))
+    rows = found.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "copies")).alias("first")
+    chosen = staged(rows.groupBy("component").agg(first).select("first.*"), "overlap-chosen")
+
+    key, copies = free_name(docs, "text_hash"), free_name(docs, "copies")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    names = chosen.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"), F.col("copies").alias(copies))
+    same = keyed["doc_id"].eqNullSafe(names["kept_id"]) & (keyed[key] == names["kept_hash"])
+    wordless = ~F.coalesce(keyed["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    single = keyed.join(names, same, "left").where((F.col(copies) == 1) | wordless)
+    repeated = keyed.join(names.where(F.col(copies) > 1), same, "left_semi").dropDuplicates(["doc_id", key])
+    return single.select(*[keyed[c] for c in docs.columns]).unionByName(repeated.select(*docs.columns))
 
 
 def overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
