@@ -2,8 +2,9 @@
 
 A source's target is a number of words. Each of its documents gets the whole copies that the target holds of
 the source, and a fixed-size sample gets one more: documents are ordered by random odds divided by their
-inclusion odds and taken in that order until the target's words are reached. The random odds derive from
-the document itself and a seed, so reruns agree.
+inclusion odds and taken in that order until the target's words are reached. Inclusion odds follow a preference, by
+default the square root of a document's words: longer texts hold more context, and very short ones are taken less
+often. The random odds derive from the document itself and a seed, so reruns agree.
 
 The cut between taken and untaken documents comes from sums over bins of the order, and only the bin that
 holds the cut is sorted; no task sees a whole source. A source that takes whole copies only has no cut. Documents without words are never taken. Sources are
@@ -31,16 +32,21 @@ def _size() -> F.Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _order(included, seed: int, preference: str | None):
+def _preference(column: str | None) -> F.Column:
+    """How much more often a document is taken than others of its source, in whole numbers."""
+    return F.greatest(F.floor(F.lit(1000) * F.col(column)) if column else F.floor(F.sqrt(_size())), F.lit(1)).cast("long")
+
+
+def _order(included, even, preference, seed: int):
     """Position of a document in its source's order, from 0 to 1: its random odds divided by its inclusion odds.
 
-    Inclusion odds count relative to those of the source, which spreads every source evenly over the bins.
+    ``included`` is the share of its source's words that the sample takes, and ``even`` scales preferences such that
+    documents taken by them add up to this share. Inclusion odds count relative to those of the source, which spreads
+    every source over the bins.
     """
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    if not preference:
-        return chance
     bounded = lambda share: F.greatest(F.least(share, F.lit(1 - 1e-9)), F.lit(1e-12))
-    usual, wanted = bounded(included), bounded(included * F.greatest(F.col(preference), F.lit(1e-9)))
+    usual, wanted = bounded(included), bounded(included * even * preference)
     ratio = chance / (1 - chance) * (usual / (1 - usual)) * ((1 - wanted) / wanted)
     return ratio / (1 + ratio)
 
@@ -61,14 +67,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     rows = rows.withColumn("level", left_words / left_weight)
     level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
     target = F.least(most * F.col("source_size").cast("double"), F.coalesce(level, F.col("full_at")) * F.col("weight"))
-    return rows.select("source", "source_size", target.alias("target"))
+    return rows.select(*sizes.columns, target.alias("target"))
 
 
 def plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES, seed: int = 17, preference: str | None = None) -> DataFrame:
     """One row per source: size, target, whole copies, share of one more copy, and where its order is cut."""
-    sized = docs.select("doc_id", "text", "source", *([preference] if preference else []), _size().alias("size"))
-    columns = ["source", "size", _order(F.col("included"), seed, preference).alias("at")]
-    sizes = docs.select("source", _size().alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    sized = docs.select("doc_id", "text", "source", _size().alias("size"), _preference(preference).alias("preference"))
+    columns = ["source", "size", _order(F.col("included"), F.col("even"), F.col("preference"), seed).alias("at")]
+    preferred = F.sum(F.col("size") * F.col("preference"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), (F.sum("size") / F.greatest(preferred, F.lit(1))).alias("even"))
     targets = source_targets(staged(sizes, "mix-sizes"), weights, share, most)
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(copies + 1e-9)).withColumn("included", F.greatest(copies - F.col("whole"), F.lit(0.0)))
@@ -98,7 +105,8 @@ def with_copies(docs: DataFrame, made: DataFrame, out: str, seed: int = 17, pref
     """``docs`` with struct ``out``: its size, its source's size and target, and the copies that the mix takes."""
     key, row = free_name(docs, "mix_source"), free_name(docs, "mix_plan")
     made = made.select(F.col("source").alias(key), F.struct(*[c for c in made.columns if c != "source"]).alias(row))
-    p, at = F.col(row), _order(F.col(row)["included"], seed, preference)
+    p = F.col(row)
+    at = _order(p.included, p.even, _preference(preference), seed)
     cell = F.floor(at * BINS)
     more = (cell < p.cut_bin) | ((cell == p.cut_bin) & (at <= F.coalesce(p.cut_at, F.lit(-1.0))))
     copies = F.when(_size() > 0, p.whole + F.coalesce(more, F.lit(False)).cast("long")).otherwise(0)

@@ -176,6 +176,19 @@ def test_mixing(docs, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+@pytest.mark.parametrize("preference", [None, "wish"])
+def test_mixing_prefers(spark, preference):
+    """Targets hold, and preferred documents are taken more often: longer ones, or those of a column."""
+    draw = random.Random(8)
+    rows = [(i, " ".join(["word"] * draw.choice([4, 100])), "s", draw.choice([0.2, 3.0])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, wish double")
+    out = mixing.with_copies(docs, mixing.plan(docs, share=0.4, preference=preference), "mix", preference=preference).collect()
+    assert sum(r.mix.size * r.mix.copies for r in out) == pytest.approx(0.4 * out[0].mix.source_size, abs=100)
+    liked = lambda r: r.wish > 1 if preference else r.mix.size > 50
+    shares = [np.mean([r.mix.copies for r in out if liked(r) == side]) for side in (True, False)]
+    assert shares[0] > 2 * shares[1] > 0
+
+
 def test_mixing_sorts_no_source_that_is_taken_whole(spark):
     rows = [(i, "a b c", "abc"[i % 3]) for i in range(300)] + [(i, "d e", "aa") for i in range(300, 310)]
     made = {r.source: r for r in mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 9, 1, 1)).collect()}
