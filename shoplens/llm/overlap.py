@@ -31,7 +31,7 @@ from shoplens.llm.words import STEP_BYTES, Texts, bounded, combine, hash_slices,
 SHINGLE = 5
 PERCENT = 75
 #: Bytes of text whose shingles meet in one group, and classes that one search indexes.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 BLOCK = 2048
 _LOW, _SHORT = np.uint64(32), np.uint64(16)
 _LOWER = np.arange(256, dtype=np.uint8)
