@@ -32,19 +32,23 @@ def _size() -> F.Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _preference(column: str | None) -> F.Column:
+def _preference(column: str | None, size: F.Column) -> F.Column:
     """How much more often a document is taken than others of its source, in whole numbers."""
-    return F.greatest(F.floor(F.lit(1000) * F.col(column)) if column else F.floor(F.sqrt(_size())), F.lit(1)).cast("long")
+    return F.greatest(F.floor(F.lit(1000) * F.col(column)) if column else F.floor(F.sqrt(size)), F.lit(1)).cast("long")
 
 
-def _order(included, even, preference, seed: int):
+def _chance(seed: int) -> F.Column:
+    """A random number between 0 and 1 that derives from the document."""
+    return (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+
+
+def _order(included, even, preference, chance):
     """Position of a document in its source's order, from 0 to 1: its random odds divided by its inclusion odds.
 
     ``included`` is the share of its source's words that the sample takes, and ``even`` scales preferences such that
     documents taken by them add up to this share. Inclusion odds count relative to those of the source, which spreads
     every source over the bins.
     """
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     bounded = lambda share: F.greatest(F.least(share, F.lit(1 - 1e-9)), F.lit(1e-12))
     usual, wanted = bounded(included), bounded(included * even * preference)
     ratio = chance / (1 - chance) * (usual / (1 - usual)) * ((1 - wanted) / wanted)
@@ -72,8 +76,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES, seed: int = 17, preference: str | None = None) -> DataFrame:
     """One row per source: size, target, whole copies, share of one more copy, and where its order is cut."""
-    sized = docs.select("doc_id", "text", "source", _size().alias("size"), _preference(preference).alias("preference"))
-    columns = ["source", "size", _order(F.col("included"), F.col("even"), F.col("preference"), seed).alias("at")]
+    wished = [F.col(preference).alias("wish")] if preference else []
+    sized = docs.select("source", _size().alias("size"), _chance(seed).alias("chance"), *wished)
+    sized = sized.select("source", "size", "chance", _preference("wish" if preference else None, F.col("size")).alias("preference"))
+    # Texts are read once; what follows needs numbers only.
+    sized = staged(sized, "mix-documents")
+    columns = ["source", "size", _order(F.col("included"), F.col("even"), F.col("preference"), F.col("chance")).alias("at")]
     preferred = F.sum(F.col("size") * F.col("preference"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), (F.sum("size") / F.greatest(preferred, F.lit(1))).alias("even"))
     targets = source_targets(staged(sizes, "mix-sizes"), weights, share, most)
@@ -106,12 +114,17 @@ def with_copies(docs: DataFrame, made: DataFrame, out: str, seed: int = 17, pref
     key, row = free_name(docs, "mix_source"), free_name(docs, "mix_plan")
     made = made.select(F.col("source").alias(key), F.struct(*[c for c in made.columns if c != "source"]).alias(row))
     p = F.col(row)
-    at = _order(p.included, p.even, _preference(preference), seed)
-    cell = F.floor(at * BINS)
-    more = (cell < p.cut_bin) | ((cell == p.cut_bin) & (at <= F.coalesce(p.cut_at, F.lit(-1.0))))
-    copies = F.when(_size() > 0, p.whole + F.coalesce(more, F.lit(False)).cast("long")).otherwise(0)
-    info = F.struct(_size().alias("size"), p.source_size.alias("source_size"), p.target.alias("target"), copies.alias("copies"))
-    return docs.join(made, docs["source"].eqNullSafe(made[key]), "left").select(*docs.columns, info.alias(out))
+
+    def info(size: F.Column) -> F.Column:
+        at = _order(p.included, p.even, _preference(preference, size), _chance(seed))
+        cell = F.floor(at * BINS)
+        more = (cell < p.cut_bin) | ((cell == p.cut_bin) & (at <= F.coalesce(p.cut_at, F.lit(-1.0))))
+        copies = F.when(size > 0, p.whole + F.coalesce(more, F.lit(False)).cast("long")).otherwise(0)
+        return F.struct(size.alias("size"), p.source_size.alias("source_size"), p.target.alias("target"), copies.alias("copies"))
+
+    # As the argument of a function, the words are counted once and not wherever the number is used.
+    found = F.get(F.transform(F.array(_size()), info), F.lit(0)).alias(out)
+    return docs.join(made, docs["source"].eqNullSafe(made[key]), "left").select(*docs.columns, found)
 
 
 def mixed(docs: DataFrame, seed: int = 17, preference: str | None = None, **options) -> DataFrame:
