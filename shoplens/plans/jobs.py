@@ -16,7 +16,7 @@ from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.plans import experiments, funnels, pages, paths, products, reach, seasonality, traffic, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
 from shoplens.sources.storage import job_dir, table_exists
-from shoplens.sources.tables import load_shop, mark_cleaned, normalise, read_table, table_path
+from shoplens.sources.tables import check_part_files, load_shop, mark_cleaned, normalise, read_table, table_path
 
 # Tables whose promised unique first column rules out exact repeats; the others may hold redelivered rows.
 REPEATABLE_TABLES = ("website_pageviews", "order_item_refunds")
@@ -37,6 +37,7 @@ def clean_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
     """
     counts = []
     for name in SHOP_SCHEMAS:
+        check_part_files(spark, tables_dir, name)
         raw = read_table(spark, tables_dir, name, recheck=True)
         cleaned = normalise(name, raw)
         if name in REPEATABLE_TABLES:
@@ -379,7 +380,6 @@ def user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_reports(spark, tables_dir, USERS, job_dir(spark, "user_reports", tables_dir))
 
 
-FINAL_PROJECT_REPORTS_SQL = report_counts_sql(FINAL_PROJECT)
 SEASONALITY_REPORTS_SQL = report_counts_sql(SEASONALITY)
 LANDING_PAGE_REPORTS_SQL = report_counts_sql(LANDING_PAGES)
 FUNNEL_REPORTS_SQL = report_counts_sql(FUNNELS)

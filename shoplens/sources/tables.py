@@ -25,7 +25,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(name: str, actual, declared) -> None:
+def check_schema(name: str, actual, declared, exact: bool = False) -> None:
+    """Raise ``SchemaMismatch`` for missing or mistyped columns, and with ``exact`` for undeclared ones too."""
     found = {f.name.lower(): f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
@@ -34,10 +35,26 @@ def check_schema(name: str, actual, declared) -> None:
             problems.append(f"missing column {field.name}")
         elif dtype != field.dataType:
             problems.append(f"{field.name} is {dtype.simpleString()}, expected {field.dataType.simpleString()}")
+    if exact:
+        problems += [f"undeclared column {c}" for c in found if c not in {f.name.lower() for f in declared.fields}]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_part_files(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` if any part file of a table has an undeclared or mistyped column.
+
+    Spark merges the schemas of all files in tasks. A column that only some of the files lack isn't seen this way.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name)).schema
+    except Exception as problem:  # comes as an error of the JVM bridge
+        if "CANNOT_MERGE_SCHEMAS" not in str(problem):
+            raise
+        raise SchemaMismatch(f"{name}: part files differ in a column's type") from problem
+    check_schema(name, merged, SHOP_SCHEMAS[name], exact=True)
+
+
 # Column metadata that the cleaning load puts on a table's first column: text is normalised and exact
 # repeats are removed, so readers may skip both steps and let text predicates reach the Parquet scan.
 CLEANED_MARK = "shoplens.cleaned"

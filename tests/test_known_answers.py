@@ -7,6 +7,7 @@ import pytest
 
 from shoplens.plans import funnels, products, traffic
 from shoplens.sources import schemas
+from shoplens.sources.tables import SchemaMismatch, check_part_files
 from shoplens.streaming.daily_traffic import stream_daily_traffic
 from shoplens.streaming.pageviews import stream_pageviews_dedup
 
@@ -47,6 +48,9 @@ def rows(frame):
         (traffic.monthly_channel_sessions, [(2012, 9, 3, 1, 1, 1)]),
         (traffic.monthly_conversion_rate, [(2012, 9, 6, 3, 0.5)]),
         (traffic.device_source_conversion, [("desktop", "gsearch", 1, 2, 2.0), ("mobile", "gsearch", 1, 0, 0.0), (None, "bsearch", 1, 0, 0.0)]),
+        (traffic.month_of_year_by_device, [(9, "desktop", 1, 2), (9, "mobile", 1, 0), (2, "desktop", 1, 1)]),
+        (traffic.month_of_year_by_source, [(9, "gsearch", 3, 3), (9, "bsearch", 1, 0), (9, None, 2, 0), (2, "gsearch", 1, 1)]),
+        (traffic.quarterly_volume, [(2012, 3, 6, 3), (2013, 1, 1, 1)]),
         (products.monthly_sales, [(2012, 9, 3, Decimal("150.00"), Decimal("90.00"))]),
         (products.sales_by_primary_product, [(1, 3, Decimal("150.00"), Decimal("90.00"), 50.0), (2, 1, Decimal("50.00"), Decimal("30.00"), 50.0)]),
     ],
@@ -77,3 +81,13 @@ def test_orders_delivered_before_any_session_count_later(spark, shop, tmp_path):
     spark.read.parquet(late).write.parquet(f"{early}/b")
     run_daily_traffic(spark, f"{early}/*", f"{shop}/shop_orders.parquet", root)
     assert sum(r.orders for r in read_daily(spark, root).collect()) == 4
+
+
+@pytest.mark.parametrize("change", ["cast(product_id as long) product_id", "product_id, 1 as colour"])
+def test_load_refuses_a_part_file_that_differs(spark, tmp_path, change):
+    good = spark.createDataFrame([(1, DAY, "bear")], schemas.PRODUCTS)
+    good.write.parquet(f"{tmp_path}/products.parquet")
+    check_part_files(spark, str(tmp_path), "products")
+    good.selectExpr(*change.split(", "), "created_at", "product_name").write.mode("append").parquet(f"{tmp_path}/products.parquet")
+    with pytest.raises(SchemaMismatch):
+        check_part_files(spark, str(tmp_path), "products")
