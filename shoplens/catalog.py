@@ -7,10 +7,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import experiments, funnels, jobs, pages, paths, products, reach, seasonality, traffic, visitors
-from shoplens.streaming import daily_traffic, pageviews
+from shoplens.plans import (
+    attribution,
+    clickflow,
+    cohorts,
+    customers,
+    experiments,
+    forecast,
+    funnels,
+    jobs,
+    journeys,
+    pages,
+    paths,
+    products,
+    reach,
+    reconcile,
+    seasonality,
+    traffic,
+    visitors,
+)
+from shoplens.streaming import daily_traffic, open_carts, pageviews
 
-MODULES = (traffic, seasonality, pages, experiments, funnels, paths, products, visitors, reach, jobs, daily_traffic, pageviews)
+MODULES = (
+    traffic, seasonality, pages, experiments, funnels, paths, products, visitors, reach, jobs, attribution, clickflow,
+    cohorts, customers, forecast, journeys, reconcile, daily_traffic, open_carts, pageviews,
+)
 
 
 def runnable() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

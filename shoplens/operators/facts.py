@@ -27,22 +27,13 @@ def order_facts(orders: DataFrame, extra: dict[str, Column] | None = None) -> Da
     return orders.groupBy(SESSION).agg(*aggs)
 
 
-def orders_of(orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Orders placed in the given sessions (a semi-join: broadcast when the cohort is measured small,
-    otherwise a shuffle by session that the per-session aggregate then reuses)."""
-    return orders.join(sessions.select(SESSION), SESSION, "left_semi")
-
-
-def attach_orders(
-    sessions: DataFrame, orders: DataFrame, extra: dict[str, Column] | None = None, restrict: bool = True
-) -> DataFrame:
+def attach_orders(sessions: DataFrame, orders: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Sessions (any cohort) with their order facts; n_orders and extra counts are 0 without orders,
     revenue, cogs and items stay NULL. Orders whose session is not in ``sessions`` drop out.
 
-    With ``restrict`` the orders are first cut down to the cohort's sessions, so only those orders are
-    aggregated and shuffled; pass ``restrict=False`` when the cohort is the whole session table.
+    Orders are grouped by session before the join, so the cohort is computed and joined once.
     """
-    facts = order_facts(orders_of(orders, sessions) if restrict else orders, extra)
+    facts = order_facts(orders, extra)
     joined = sessions.join(facts, SESSION, "left")
     zero = ["n_orders", *(extra or {}).keys()]
     return joined.select(

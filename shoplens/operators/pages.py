@@ -3,7 +3,8 @@
 The hit log is the largest table, and one visit (a monitor or crawler) may own a large share of it. These
 operators therefore never window or collect hits by session: per-session facts are aggregates with
 map-side partial aggregation, so a hot visit is reduced inside every scan task before any shuffle, and
-hits are matched to visits with semi-joins that adaptive execution can split when one visit is skewed.
+visits are matched to a cohort after that, with one row each. Where the cohort is small enough to broadcast,
+the optimizer moves the match below the aggregate by itself, so that only the cohort's hits are aggregated.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def unique_hits(pageviews: DataFrame) -> DataFrame:
 
 
 def hits_of(pageviews: DataFrame, sessions: DataFrame | None) -> DataFrame:
-    """All hits, at any time, of the given visits (every hit when ``sessions`` is None)."""
+    """The rows of the given visits (every row when ``sessions`` is None), of hits or of anything else with a visit."""
     if sessions is None:
         return pageviews
     return pageviews.join(sessions.select(SESSION), SESSION, "left_semi")
@@ -63,15 +64,15 @@ def landings(pageviews: DataFrame, sessions: DataFrame | None = None, eligible:
     by (visit, hit id) -- a shuffle spread over hit ids even for a hot visit -- so the per-visit aggregate
     that follows is a plain count with map-side partial aggregation.
     """
-    hits = hits_of(pageviews, sessions)
-    unique = hits.groupBy(SESSION, HIT).agg(F.max(URL).alias(URL), F.max("created_at").alias("created_at"))
+    unique = pageviews.groupBy(SESSION, HIT).agg(F.max(URL).alias(URL), F.max("created_at").alias("created_at"))
     order = F.col(HIT) if eligible is None else F.when(eligible, F.col(HIT))
     out = unique.groupBy(SESSION).agg(
         F.min(order).alias("min_pageview_id"),
         F.min_by(URL, order).alias("landing_page"),
         F.count("*").alias("pages_viewed"),
     )
-    return out if eligible is None else out.where(F.col("min_pageview_id").isNotNull())
+    landed = hits_of(out, sessions)
+    return landed if eligible is None else landed.where(F.col("min_pageview_id").isNotNull())
 
 
 def first_eligible_hits(pageviews: DataFrame, eligible: Column) -> DataFrame:
@@ -88,11 +89,11 @@ def first_eligible_hits(pageviews: DataFrame, eligible: Column) -> DataFrame:
 def pages_viewed(pageviews: DataFrame, visits: DataFrame) -> DataFrame:
     """Per visit of ``visits``: ``pages_viewed``, the distinct hit ids over all its hits at any time.
 
-    The visits' hits are picked out of the whole log by a semi-join, then copies are folded by (visit,
-    hit id) before counting, so only the chosen visits' hits are shuffled.
+    Copies are folded by (visit, hit id), which spreads a long visit over many tasks, and counted before the
+    visits are picked out.
     """
-    hits = hits_of(pageviews, visits).select(SESSION, HIT)
-    return hits.distinct().groupBy(SESSION).agg(F.count("*").alias("pages_viewed"))
+    counted = pageviews.select(SESSION, HIT).distinct().groupBy(SESSION).agg(F.count("*").alias("pages_viewed"))
+    return hits_of(counted, visits)
 
 
 def first_hit_id(pageviews: DataFrame, url: str, with_time: bool = False) -> Column:

@@ -6,8 +6,9 @@ would put a hot visit's whole history in one task), every question is reduced to
 - "did anything follow the anchor"  ->  lowest anchor id < the visit's highest hit id
 - "was step X reached after it"     ->  lowest anchor id < the visit's highest hit id on X
 - "which page came next"            ->  equi-join on the visit with ``hit id > anchor id`` and ``min_by``;
-                                        the anchor side has one row per (visit, group), so adaptive
-                                        execution can split a hot visit's hits across tasks
+                                        the anchor side has one row per (visit, group), and the
+                                        hits are dealt out by hit id before they are grouped, so
+                                        adaptive execution can split a hot visit's hits across tasks
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.pages import HIT, SESSION, URL, hits_of
+from shoplens.operators.pages import HIT, SESSION, URL
 
 
 def anchor_bounds(anchor_hits: DataFrame, by: list[str | Column] | None = None) -> DataFrame:
@@ -24,32 +25,25 @@ def anchor_bounds(anchor_hits: DataFrame, by: list[str | Column] | None = None)
     return anchor_hits.groupBy(*keys).agg(F.min(HIT).alias("anchor_id"), F.max(HIT).alias("last_anchor_id"))
 
 
-def visit_hit_summary(
-    pageviews: DataFrame, visits: DataFrame | None = None, step_urls: dict[str, str] | None = None
-) -> DataFrame:
-    """Per visit (of ``visits``, or every visit): ``last_hit_id`` over all its hits, plus ``<name>_last_id``
-    per step URL. Map-side partial aggregation shrinks a hot visit before the shuffle."""
+def visit_hit_summary(pageviews: DataFrame, step_urls: dict[str, str] | None = None) -> DataFrame:
+    """Per visit: ``last_hit_id`` over all its hits, plus ``<name>_last_id`` per step URL. Map-side partial
+    aggregation shrinks a hot visit before the shuffle."""
     aggs = [F.max(HIT).alias("last_hit_id")]
     aggs += [F.max(F.when(F.col(URL) == url, F.col(HIT))).alias(f"{name}_last_id") for name, url in (step_urls or {}).items()]
-    hits = pageviews if visits is None else hits_of(pageviews, visits.select(SESSION).distinct())
-    return hits.groupBy(SESSION).agg(*aggs)
+    return pageviews.groupBy(SESSION).agg(*aggs)
 
 
 def _after_anchor(column: str) -> Column:
     return F.when(F.col(column) > F.col("anchor_id"), 1).otherwise(0)
 
 
-def with_followed(
-    anchors: DataFrame, pageviews: DataFrame, step_urls: dict[str, str] | None = None, restrict: bool = True
-) -> DataFrame:
+def with_followed(anchors: DataFrame, pageviews: DataFrame, step_urls: dict[str, str] | None = None) -> DataFrame:
     """Anchors (from ``anchor_bounds``) with ``followed`` (1 if any later hit) and ``<name>_after`` flags
     (1 if the visit hit the step's URL after its lowest anchor).
 
-    With ``restrict`` only the anchored visits' hits are summarised (worth it when anchors are a small,
-    date-pruned part of the log); without it every visit is summarised in one pass over the log, which
-    avoids scanning for the anchors a second time when most visits have one.
+    Visits are summarised before they meet the anchors, so the join has one row per visit on that side.
     """
-    summary = visit_hit_summary(pageviews, anchors if restrict else None, step_urls)
+    summary = visit_hit_summary(pageviews, step_urls)
     joined = anchors.join(summary, SESSION, "left")
     return joined.select(
         *anchors.columns,
@@ -61,11 +55,11 @@ def with_followed(
 def next_page(anchors: DataFrame, pageviews: DataFrame, by: list[str]) -> DataFrame:
     """Anchors with ``next_url``: URL of the visit's smallest hit id above ``anchor_id`` (NULL if none).
 
-    The inner join restricts hits to anchored visits by itself; joining the result back on the same key
-    columns (anchor id included) lets the plan reuse the anchors' exchange instead of recomputing it.
+    The inner join restricts hits to anchored visits by itself. Later hits are then dealt out by hit id: grouped where
+    they were joined, all hits of a visit would have to stay in one task, and adaptive execution could not split it.
     """
     keys = [SESSION, *by, "anchor_id"]
     anchored = anchors.select(*keys)
     later = pageviews.select(SESSION, HIT, URL).join(anchored, SESSION).where(F.col(HIT) > F.col("anchor_id"))
-    nxt = later.groupBy(*keys).agg(F.min_by(URL, HIT).alias("next_url"))
+    nxt = later.repartition(HIT).groupBy(*keys).agg(F.min_by(URL, HIT).alias("next_url"))
     return anchored.join(nxt, keys, "left")

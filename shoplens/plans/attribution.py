@@ -107,7 +107,7 @@ def conversion_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     session converted, as no model separates those.
     """
     t = load_shop(spark, tables_dir)
-    sessions = attach_orders(t.sessions, t.orders, restrict=False)
+    sessions = attach_orders(t.sessions, t.orders)
     cells = sessions.groupBy(*FEATURES).agg(F.count("*").alias("sessions"), F.count_if(F.col("n_orders") > 0).alias("conversions")).persist()
     try:
         return _effects(spark, cells)

@@ -42,7 +42,7 @@ def page_fact_rows(t: ShopTables) -> DataFrame:
     """
     visited = t.pageviews.groupBy(SESSION, F.col(URL).alias("page")).agg(F.min(HIT).alias("first"), F.max(HIT).alias("last"))
     ends = visited.groupBy(SESSION).agg(F.min("first").alias("entry"), F.max("last").alias("exit"))
-    sessions = attach_orders(t.sessions, t.orders, restrict=False).withColumn("date", F.to_date("created_at")).join(ends, SESSION)
+    sessions = attach_orders(t.sessions, t.orders).withColumn("date", F.to_date("created_at")).join(ends, SESSION)
     rows = visited.join(sessions, SESSION)
     entered = F.col("first") == F.col("entry")
     return rows.groupBy(*SEGMENT).agg(

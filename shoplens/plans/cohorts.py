@@ -17,7 +17,7 @@ def visitor_months(t: ShopTables) -> DataFrame:
 
     Visits are folded to months before a visitor's months meet, so a visitor has as many rows there as it has months.
     """
-    visits = attach_orders(t.sessions, t.orders, restrict=False)
+    visits = attach_orders(t.sessions, t.orders)
     months = visits.groupBy("user_id", F.to_date(F.trunc("created_at", "month")).alias("month")).agg(
         F.sum("n_orders").alias("orders"), money_sum("revenue").alias("revenue")
     )

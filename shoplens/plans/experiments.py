@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import before, between_closed, between_open, rate, two_proportion_z, two_sided_normal_p
 from shoplens.operators.facts import SESSION, attach_orders
-from shoplens.operators.pages import HIT, URL, bounce_summary, first_hit_id, landings
+from shoplens.operators.pages import HIT, URL, URL_TAGS, bounce_summary, entry_tags, first_hit_id, landings, with_url
 from shoplens.plans import sqltext as q
 from shoplens.sources.tables import ShopTables, load_shop
 
@@ -410,3 +410,48 @@ SELECT test, arm, COUNT(*) AS sessions, SUM(conv) AS converted
 FROM (SELECT * FROM la UNION ALL SELECT * FROM ba) GROUP BY 1, 2
 """
 
+
+# ----------------------------------------------------------------------------------------------------
+# Any two landing pages on like traffic
+
+
+def compare_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion lift of every landing page over every other, on sessions that agree in date, source, campaign and device.
+
+    Sessions are first counted by such a group and landing page, and only these counts are paired. Each group's difference
+    weighs as much as its smaller side can tell, and the z score is that of a stratified test of proportions.
+    """
+    t = load_shop(spark, tables_dir)
+    group = ["date", "utm_source", "utm_campaign", "device_type"]
+    landed = attach_orders(t.sessions, t.orders).join(entry_tags(t.pageviews), SESSION).withColumn("date", F.to_date("created_at"))
+    cells = landed.groupBy(*group, *URL_TAGS).agg(F.count("*").alias("n"), F.count_if(F.col("n_orders") > 0).alias("won"))
+    cells = with_url(cells, "page", t.pageviews)
+    first, second = (cells.select(*(F.col(c).alias(f"{c}_{side}") for c in cells.columns)) for side in "ab")
+    alike = [F.col(f"{c}_a").eqNullSafe(F.col(f"{c}_b")) for c in group]
+    pairs = first.join(second, [*alike, F.col("page_a") < F.col("page_b")])
+    a, b, won_a, won_b = (F.col(c).cast("double") for c in ("n_a", "n_b", "won_a", "won_b"))
+    n, won = a + b, won_a + won_b
+    sums = pairs.groupBy("page_a", "page_b").agg(
+        F.sum("n_a").alias("sessions_a"),
+        F.sum("n_b").alias("sessions_b"),
+        F.sum(a * b / n).alias("weight"),
+        F.sum((a * won_b - b * won_a) / n).alias("gain"),
+        F.sum(a * b * won * (n - won) / (n * n * (n - 1))).alias("variance"),
+    )
+    z = F.when(F.col("variance") > 0, F.col("gain") / F.sqrt("variance"))
+    return sums.select("page_a", "page_b", "sessions_a", "sessions_b", F.round(F.col("gain") / F.col("weight"), 6).alias("lift"), F.round(z, 6).alias("z_score"))
+
+
+COMPARE_LANDING_PAGES_SQL = f"""
+WITH {q.SESSIONS}, {q.PAGEVIEWS}, {q.ORDERS},
+l AS (SELECT website_session_id, arg_min(pageview_url, website_pageview_id) AS page FROM p GROUP BY 1),
+g AS (SELECT [CAST(CAST(created_at AS DATE) AS VARCHAR), utm_source, utm_campaign, device_type] AS alike, page, COUNT(*) AS n,
+        COUNT(*) FILTER (website_session_id IN (SELECT website_session_id FROM o)) AS won
+      FROM s JOIN l USING (website_session_id) GROUP BY ALL),
+d AS (SELECT x.page AS page_a, y.page AS page_b, x.n AS a, y.n AS b, a + b AS n, x.won + y.won AS m,
+        y.won / y.n - x.won / x.n AS d, a * b / (a + b) AS w
+      FROM g x JOIN g y ON x.alike IS NOT DISTINCT FROM y.alike AND x.page < y.page)
+SELECT page_a, page_b, SUM(a) AS sessions_a, SUM(b) AS sessions_b, round(SUM(w * d) / SUM(w), 6) AS lift,
+  round(SUM(w * d) / sqrt(nullif(SUM(a * b * m * (n - m) / (n * n * (n - 1))), 0)), 6) AS z_score
+FROM d GROUP BY ALL
+"""

@@ -48,7 +48,7 @@ def _august_cohort(t: ShopTables) -> DataFrame:
 
 def _session_flags(t: ShopTables, cohort: DataFrame, steps: dict[str, str]) -> DataFrame:
     """One row per cohort visit with ``<step>`` 0/1 columns (visits without hits: all 0)."""
-    reached = hits_of(t.pageviews, cohort).groupBy(SESSION).agg(*step_flags(steps))
+    reached = t.pageviews.where(F.col(URL).isin(*steps.values())).groupBy(SESSION).agg(*step_flags(steps))
     joined = cohort.select(SESSION).join(reached, SESSION, "left")
     return joined.select(SESSION, *[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in steps])
 
@@ -145,9 +145,8 @@ WITH {_AUGUST}
 
 def _mini_counts(t: ShopTables) -> DataFrame:
     cohort = t.sessions.where(between_closed("created_at", "2014-01-01", "2014-02-01"))
-    hits = hits_of(t.pageviews.where(F.col(URL).isin(*MINI_PAGES)), cohort)
-    flags = hits.groupBy(SESSION).agg(*step_flags(MINI_STEPS))
-    return _counts(flags, MINI_STEPS)
+    flags = t.pageviews.where(F.col(URL).isin(*MINI_PAGES)).groupBy(SESSION).agg(*step_flags(MINI_STEPS))
+    return _counts(hits_of(flags, cohort), MINI_STEPS)
 
 
 def mini_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,14 +185,18 @@ WITH {_MINI}
 """
 
 
-def _lander_counts(t: ShopTables) -> DataFrame:
+def _lander_flags(t: ShopTables, steps: dict[str, str]) -> DataFrame:
+    """Visits of the landing-page test with their landing ``segment`` and the ``steps`` they reached."""
     cohort = t.sessions.where(between_open("created_at", "2012-06-19", "2012-07-28") & _paid_nonbrand_google())
-    steps = {"saw_home": "/home", "saw_lander": "/lander-1", **FUNNEL_STEPS}
-    flags = _session_flags(t, cohort, steps)
+    flags = _session_flags(t, cohort, {"saw_home": "/home", "saw_lander": "/lander-1", **steps})
     segment = first_match(
         [("saw_homepage", F.col("saw_home") == 1), ("saw_custom_lander", F.col("saw_lander") == 1)], "other"
     )
-    return _counts(flags.withColumn("segment", segment), FUNNEL_STEPS, ["segment"])
+    return flags.withColumn("segment", segment)
+
+
+def _lander_counts(t: ShopTables) -> DataFrame:
+    return _counts(_lander_flags(t, FUNNEL_STEPS), FUNNEL_STEPS, ["segment"])
 
 
 def funnel_counts_by_lander(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +220,19 @@ SELECT * FROM lc
 """
 
 
+def lander_reach_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions of each landing segment saw /home and /lander-1 in the landing-page test period."""
+    pages = {"homepage": "/home", "lander": "/lander-1"}
+    return _counts(_lander_flags(load_shop(spark, tables_dir), pages), pages, ["segment"])
+
+
+LANDER_REACH_BY_SEGMENT_SQL = f"""
+WITH {_LANDER}
+SELECT CASE WHEN home = 1 THEN 'saw_homepage' WHEN lander = 1 THEN 'saw_custom_lander' ELSE 'other' END AS segment,
+  COUNT(*) AS sessions, SUM(home) AS to_homepage, SUM(lander) AS to_lander FROM fl GROUP BY 1
+"""
+
+
 def funnel_rates_by_lander(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel click rates per landing segment in the /home against /lander-1 test period."""
     counts = _lander_counts(load_shop(spark, tables_dir))

@@ -55,6 +55,20 @@ WHERE created_at < {q.ts('2012-06-09')} GROUP BY 1 ORDER BY 2 DESC
 """
 
 
+def page_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each page first appeared: its earliest time and its lowest hit id with a known time, taken independently."""
+    known = F.when(F.col("created_at").isNotNull(), F.col(HIT))
+    hits = load_shop(spark, tables_dir).pageviews
+    return hits.groupBy(URL).agg(F.min("created_at").alias("first_created_at"), F.min(known).alias("first_pageview_id"))
+
+
+PAGE_FIRST_SEEN_SQL = f"""
+WITH {q.PAGEVIEWS}
+SELECT pageview_url, MIN(created_at) AS first_created_at, MIN(website_pageview_id) FILTER (created_at IS NOT NULL) AS first_pageview_id
+FROM p GROUP BY 1
+"""
+
+
 def page_session_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sessions that viewed each URL, over all hits."""
     pv = load_shop(spark, tables_dir).pageviews

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import between_closed, between_open, rate, split_period
 from shoplens.operators.facts import attach_orders
-from shoplens.operators.pages import HIT, SESSION, URL, hits_of
+from shoplens.operators.pages import HIT, SESSION, URL
 from shoplens.operators.paths import anchor_bounds, next_page, with_followed
 from shoplens.plans import sqltext as q
 from shoplens.plans.funnels import PRODUCT_ANCHORS, product_anchor_hits
@@ -20,7 +20,7 @@ def pages_after_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct URLs hit after an early-2013 product page, plus NULL if some product hit ended its visit."""
     t = load_shop(spark, tables_dir)
     anchors = anchor_bounds(product_anchor_hits(t))
-    per_url = hits_of(t.pageviews, anchors).groupBy(SESSION, URL).agg(F.max(HIT).alias("last_id"))
+    per_url = t.pageviews.groupBy(SESSION, URL).agg(F.max(HIT).alias("last_id"))
     with_anchor = per_url.join(anchors, SESSION)
     urls = with_anchor.where(F.col("last_id") > F.col("anchor_id")).select(URL).distinct()
     visit_last = with_anchor.groupBy(SESSION).agg(
@@ -138,11 +138,9 @@ def monthly_products_clickthrough(spark: SparkSession, tables_dir: str) -> DataF
     t = load_shop(spark, tables_dir)
     hits = t.pageviews.where(F.col(URL) == "/products")
     hits = hits.withColumn("yr", F.year("created_at")).withColumn("mo", F.month("created_at"))
-    # /products is on nearly every visit's path, so summarise all visits in one pass instead of
-    # re-scanning the log for the anchored visits.
-    anchors = with_followed(anchor_bounds(hits, ["yr", "mo"]), t.pageviews, restrict=False)
+    anchors = with_followed(anchor_bounds(hits, ["yr", "mo"]), t.pageviews)
     return (
-        attach_orders(anchors, t.orders, restrict=False)
+        attach_orders(anchors, t.orders)
         .groupBy("yr", "mo")
         .agg(
             F.count("*").alias("sessions_to_product_page"),
