@@ -8,7 +8,7 @@ distance are ranked by their exact inner product with the query.
 Equal vectors are searched once: a class keeps the smallest ids, as many as an answer can hold, so no copy that
 could be in an answer is missed. Vectors of unequal length get one more coordinate that makes them equal, so
 that near pivots stand for large inner products. Vectors that are null, zero, of another dimension than most,
-or that hold a null or non-finite component take no part, and neither do rows without an id.
+or that hold a null or non-finite component take no part, and neither do rows without an id. Repeated rows count once.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ BLOCK, QUERIES = 8192, 4096
 
 def _classes(rows: DataFrame, keep: int) -> DataFrame:
     """Distinct vectors with the ``keep`` smallest ids of each."""
-    # A row number under a bound is cut in every task before rows are exchanged.
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    return rows.withColumn("place", place).where(F.col("place") <= keep).groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    # A rank under a bound is cut in every task before rows are exchanged. Repeated rows share theirs.
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= keep).groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids"))
 
 
 def usable(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
@@ -91,7 +91,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_column: str = "vec_id"
     pivots = np.array([r.vector for r in sample])
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(1), 0))])
 
-    asked = rows.where(is_query(F.col("id"))).select(F.col("id").alias("query_id"), "vector")
+    asked = rows.where(is_query(F.col("id"))).select(F.col("id").alias("query_id"), "vector").distinct()
     asked = staged(asked, "vector-queries")
     distinct = asked.select("vector").distinct()
     blocks, groups = count // BLOCK + 1, asked.count() // QUERIES + 1

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import free_name
+from shoplens.llm.staging import staged
+
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -38,11 +41,17 @@ def lookups(url) -> F.Column:
 
 
 def judged(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: str = "fetched") -> DataFrame:
-    """``captures`` with ``matched``: the patterns active for each at its fetch time, sorted; empty if allowed."""
+    """``captures`` with ``matched``: the patterns active for each at its fetch time, sorted; empty if allowed.
+
+    All other columns of ``captures`` pass through, whatever they are called; an earlier ``matched`` is replaced. Very many
+    captures ask for a common parent domain. The intervals are written first, so that Spark can split such a domain's join.
+    """
+    captures = captures.drop("matched")
     asked = captures.select(F.col(url).alias("asked_url"), F.col(fetched).alias("asked_at")).dropna().distinct()
     asked = asked.withColumn("pattern", F.explode(lookups(F.col("asked_url"))))
     active = (F.col("asked_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("asked_at") < F.col("until")))
-    hits = asked.join(intervals(entries), "pattern").where(active)
+    hits = asked.join(staged(intervals(entries), "list-intervals"), "pattern").where(active)
     hits = hits.groupBy("asked_url", "asked_at").agg(F.array_sort(F.collect_set("pattern")).alias("found"))
-    joined = captures.join(hits, (captures[url] == hits["asked_url"]) & (captures[fetched] == hits["asked_at"]), "left")
-    return joined.select(*[captures[c] for c in captures.columns], F.coalesce("found", F.array().cast("array<string>")).alias("matched"))
+    key, at, found = (free_name(captures, c) for c in hits.columns)
+    joined = captures.join(hits.toDF(key, at, found), (F.col(url) == F.col(key)) & (F.col(fetched) == F.col(at)), "left")
+    return joined.select(*captures.columns, F.coalesce(found, F.array().cast("array<string>")).alias("matched"))

@@ -95,13 +95,16 @@ def parse(piece: bytes) -> tuple[int | None, int, str, str, int | None, bytes]:
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as archive files under ``path``.
 
-    Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is the original.
+    Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is the original. If that row is
+    repeated, every copy of it is stored as an original. Originals with revisits are written before their revisits look
+    them up, so that Spark can split the join of a payload that very many pages share.
     """
     payload, content = F.col("html").cast("binary"), F.xxhash64("html")
     heads = pages.select("page_id", content.alias("content"), payload.alias("payload"))
     heads = staged(heads.mapInArrow(_headers, "page_id long, content long, bytes long, digest string"), "warc-headers")
     firsts = heads.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-    again = heads.where(F.col("bytes") >= least_bytes).join(firsts.where("last > refers_to").drop("last"), "digest").where("page_id > refers_to")
+    firsts = staged(firsts.where("last > refers_to").drop("last"), "warc-originals")
+    again = heads.where(F.col("bytes") >= least_bytes).join(firsts, "digest").where("page_id > refers_to")
     revisits = staged(again.select("page_id", "content", "refers_to").distinct(), "warc-revisits")
 
     written = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

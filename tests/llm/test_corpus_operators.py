@@ -6,7 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -254,3 +254,55 @@ def test_listed_url_with_fragment(spark):
     captures = spark.createDataFrame([(u, date(2024, 3, 1)) for u in asked], "url string, fetched date")
     found = url_lists.judged(captures, spark.createDataFrame(log, "pattern string, listed boolean, day date"))
     assert {r.url: r.matched for r in found.collect()} == {u: ["http://b.org/x"] * (i < 3) for i, u in enumerate(asked)}
+
+
+def test_url_lists_keep_clashing_columns(spark):
+    """Columns that are called like those the lookup makes, and tables without rows."""
+    schema, listed = "URL string, fetched date, found int, asked_url int, asked_at int, since int, matched int", "pattern string, listed boolean, day date"
+    captures = spark.createDataFrame([("http://a.org/", date(2024, 1, 2), 1, 2, 3, 4, 5)] * 2, schema)
+    log = spark.createDataFrame([("org", True, date(2024, 1, 1))], listed)
+    found = url_lists.judged(captures, log)
+    assert found.columns == ["URL", "fetched", "found", "asked_url", "asked_at", "since", "matched"]
+    assert [tuple(r)[2:] for r in found.collect()] == [(1, 2, 3, 4, ["org"])] * 2
+    assert [r.matched for r in url_lists.judged(captures, log.limit(0)).collect()] == [[], []]
+    assert url_lists.judged(captures.limit(0), log).count() == 0
+
+
+def test_url_lists_equal_brute_force(spark):
+    """Every capture against every entry of a random log, in which entries come and go."""
+    draw = np.random.default_rng(11)
+    hosts = ["a.org", "x.a.org", "b.com", "c.b.com", "d.c.b.com", "com"]
+    names = [*hosts, *(f"http://{h}/{p}" for h in hosts[:4] for p in ("", "p?q=1"))]
+    log = sorted({(str(draw.choice(names)), int(draw.integers(0, 40))): bool(draw.integers(0, 2)) for _ in range(60)}.items())
+    day = lambda n: date(2024, 1, 1) + timedelta(days=int(n))
+    asked = [(i, f"http://{draw.choice(hosts[:5])}/{draw.choice(['', 'p?q=1', 'z'])}", int(draw.integers(0, 45))) for i in range(150)]
+    found = url_lists.judged(
+        spark.createDataFrame([(i, u, day(n)) for i, u, n in asked], "i int, url string, fetched date"),
+        spark.createDataFrame([(p, on, day(n)) for (p, n), on in log], "pattern string, listed boolean, day date"),
+    )
+    expected = {}
+    for i, url, at in asked:
+        state = {p: on for (p, n), on in log if n <= at}  # the log is in order of days for each pattern
+        host = url.split("/")[2]
+        expected[i] = sorted(p for p, on in state.items() if on and (p == url or host == p or host.endswith("." + p)))
+    assert {r.i: r.matched for r in found.collect()} == expected and any(expected.values())
+
+
+def test_repeated_vectors_count_once(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=4).round(3).tolist()) for i in range(60)]
+    search = lambda r: sorted(tuple(x) for x in neighbours.nearest(spark.createDataFrame(r, "vec_id long, embedding array<double>"), lambda i: i % 20 == 0, 5).collect())
+    assert search(rows * 3) == search(rows) and len(search(rows)) == 15
+    assert search([(0, None)]) == []
+
+
+def test_archive_of_a_common_page(spark, tmp_path):
+    """Copies of one page among others, a null page, an empty one and a long text."""
+    texts = ["same"] * 50 + [None, "", "y" * 3_000_000, "other"]
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{tmp_path}/archive")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.read_archive(spark, f"{tmp_path}/archive").collect()}
+    first = {t or "": i for i, t in reversed(list(enumerate(texts)))}
+    assert found == {i: ("response", None) if first[t or ""] == i else ("revisit", first[t or ""]) for i, t in enumerate(texts)}
+    warc.write_archive(pages.limit(0), f"{tmp_path}/none")
+    assert warc.read_archive(spark, f"{tmp_path}/none").count() == 0
