@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import between_closed, between_open, rate, split_period
 from shoplens.operators.facts import attach_orders
-from shoplens.operators.pages import HIT, SESSION, URL
+from shoplens.operators.pages import HIT, SESSION, URL, hits_of
 from shoplens.operators.paths import anchor_bounds, next_page, with_followed
 from shoplens.plans import sqltext as q
 from shoplens.plans.funnels import PRODUCT_ANCHORS, product_anchor_hits
@@ -20,7 +20,7 @@ def pages_after_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct URLs hit after an early-2013 product page, plus NULL if some product hit ended its visit."""
     t = load_shop(spark, tables_dir)
     anchors = anchor_bounds(product_anchor_hits(t))
-    per_url = t.pageviews.groupBy(SESSION, URL).agg(F.max(HIT).alias("last_id"))
+    per_url = hits_of(t.pageviews.groupBy(SESSION, URL).agg(F.max(HIT).alias("last_id")), anchors)
     with_anchor = per_url.join(anchors, SESSION)
     urls = with_anchor.where(F.col("last_id") > F.col("anchor_id")).select(URL).distinct()
     visit_last = with_anchor.groupBy(SESSION).agg(
