@@ -57,22 +57,26 @@ def hits_of(pageviews: DataFrame, sessions: DataFrame | None) -> DataFrame:
 
 def landings(pageviews: DataFrame, sessions: DataFrame | None = None, eligible: Column | None = None) -> DataFrame:
     """One row per visit with an eligible hit: ``min_pageview_id`` (its lowest eligible hit id),
-    ``landing_page`` (that hit's URL) and ``pages_viewed`` (distinct hit ids over *all* its hits).
+    ``landing_page`` (that hit's URL), ``bounced`` (whether it has one distinct hit) and ``pages_viewed``
+    (distinct hit ids), the last two over *all* its hits.
 
-    ``eligible`` restricts which hits may be the landing hit (time or id cut-offs); the page count is never
-    restricted, so a visit that went on after the cut-off did not bounce. Copies of a hit are first folded
-    by (visit, hit id) -- a shuffle spread over hit ids even for a hot visit -- so the per-visit aggregate
-    that follows is a plain count with map-side partial aggregation.
+    ``eligible`` restricts which hits may be the landing hit (time or id cut-offs); the others are never
+    restricted, so a visit that went on after the cut-off did not bounce. All but the page count need no
+    look at copies: one hash aggregate over the log leaves one row per visit in every scan task. The page
+    count has to move every hit, so it is joined on, and the optimizer leaves it out where it is not read.
     """
-    unique = pageviews.groupBy(SESSION, HIT).agg(F.max(URL).alias(URL), F.max("created_at").alias("created_at"))
     order = F.col(HIT) if eligible is None else F.when(eligible, F.col(HIT))
-    out = unique.groupBy(SESSION).agg(
-        F.min(order).alias("min_pageview_id"),
-        F.min_by(URL, order).alias("landing_page"),
-        F.count("*").alias("pages_viewed"),
-    )
+    tags = [F.min_by(tag, order).alias(name) for name, tag in zip(URL_TAGS, url_tags())]
+    out = pageviews.groupBy(SESSION).agg(F.min(order).alias("min_pageview_id"), *tags, has_one_hit().alias("bounced"))
     landed = hits_of(out, sessions)
-    return landed if eligible is None else landed.where(F.col("min_pageview_id").isNotNull())
+    if eligible is not None:
+        landed = landed.where(F.col("min_pageview_id").isNotNull())
+    return with_url(landed, "landing_page", pageviews).join(pages_viewed(pageviews, sessions), SESSION, "left")
+
+
+def has_one_hit() -> Column:
+    """Aggregate: whether the hits of the group are one hit, or copies of it."""
+    return F.min(HIT) == F.max(HIT)
 
 
 def first_eligible_hits(pageviews: DataFrame, eligible: Column) -> DataFrame:
@@ -86,8 +90,8 @@ def first_eligible_hits(pageviews: DataFrame, eligible: Column) -> DataFrame:
     )
 
 
-def pages_viewed(pageviews: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per visit of ``visits``: ``pages_viewed``, the distinct hit ids over all its hits at any time.
+def pages_viewed(pageviews: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """Per visit of ``visits`` (every visit when None): ``pages_viewed``, the distinct hit ids over all its hits at any time.
 
     Copies are folded by (visit, hit id), which spreads a long visit over many tasks, and counted before the
     visits are picked out.
@@ -96,6 +100,11 @@ def pages_viewed(pageviews: DataFrame, visits: DataFrame) -> DataFrame:
     return hits_of(counted, visits)
 
 
+def bounces(pageviews: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per visit of ``visits``: ``bounced``, whether it has one distinct hit at any time."""
+    return hits_of(pageviews.groupBy(SESSION).agg(has_one_hit().alias("bounced")), visits)
+
+
 def first_hit_id(pageviews: DataFrame, url: str, with_time: bool = False) -> Column:
     """Scalar subquery: the lowest hit id on ``url`` (optionally only hits with a known time)."""
     hits = pageviews.where(F.col(URL) == url)
@@ -108,7 +117,7 @@ def bounce_summary(landed: DataFrame, by: str = "landing_page") -> DataFrame:
     """Sessions, bounced sessions (exactly one distinct hit) per landing page."""
     return landed.groupBy(by).agg(
         F.count("*").alias("sessions"),
-        F.count_if(F.col("pages_viewed") == 1).alias("bounced_sessions"),
+        F.count_if("bounced").alias("bounced_sessions"),
     )
 
 

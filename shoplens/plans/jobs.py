@@ -7,7 +7,7 @@ output, and executor loss only re-runs tasks inside Spark's own commit protocol.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from shoplens.operators.facts import SESSION, attach_orders
 from shoplens.plans import experiments, funnels, pages, paths, products, reach, seasonality, traffic, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS, TEXT_COLUMNS
 from shoplens.sources.storage import job_dir, table_exists
-from shoplens.sources.tables import check_part_files, load_shop, mark_cleaned, normalise, read_table, table_path
+from shoplens.sources.tables import ShopTables, check_part_files, load_shop, mark_cleaned, normalise, read_table, table_path
 
 # Tables whose promised unique first column rules out exact repeats; the others may hold redelivered rows.
 REPEATABLE_TABLES = ("website_pageviews", "order_item_refunds")
@@ -237,6 +237,7 @@ def visitor_sketch_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Report-writing jobs
 
 Report = Callable[[SparkSession, str], DataFrame]
+Step = Callable[[ShopTables], DataFrame]
 
 MID_COURSE = [
     traffic.monthly_source_trend,
@@ -330,13 +331,23 @@ def report_counts_sql(reports: list[Report]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def write_reports(spark: SparkSession, tables_dir: str, reports: list[Report], out_dir: str) -> DataFrame:
-    """Write each report to ``<out_dir>/<report name>`` (replacing earlier output); return (report, row_count)."""
+def write_reports(spark: SparkSession, tables_dir: str, reports: list[Report], out_dir: str, shared: Sequence[Step] = ()) -> DataFrame:
+    """Write each report to ``<out_dir>/<report name>`` (replacing earlier output); return (report, row_count).
+
+    ``shared`` steps are persisted while the reports are written: Spark reads a persisted result wherever a report's
+    plan contains the same step, so the log is folded once for all of them.
+    """
     counts = []
-    for report in reports:
-        target = f"{out_dir}/{report.__name__}"
-        report(spark, tables_dir).write.mode("overwrite").parquet(target)
-        counts.append((report.__name__, spark.read.parquet(target).count()))
+    tables = load_shop(spark, tables_dir)
+    kept = [step(tables).persist() for step in shared]
+    try:
+        for report in reports:
+            target = f"{out_dir}/{report.__name__}"
+            report(spark, tables_dir).write.mode("overwrite").parquet(target)
+            counts.append((report.__name__, spark.read.parquet(target).count()))
+    finally:
+        for frame in kept:
+            frame.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
@@ -362,7 +373,8 @@ def seasonality_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_page_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top and entry pages, landing and bounce reports, the /lander-1 bounce test (10 tables)."""
-    return write_reports(spark, tables_dir, LANDING_PAGES, job_dir(spark, "landing_page_reports", tables_dir))
+    shared = [pages.january_2014_landings]
+    return write_reports(spark, tables_dir, LANDING_PAGES, job_dir(spark, "landing_page_reports", tables_dir), shared)
 
 
 def funnel_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

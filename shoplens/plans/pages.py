@@ -12,20 +12,20 @@ from shoplens.operators.pages import (
     URL,
     URL_TAGS,
     bounce_summary,
+    bounces,
     entry_tags,
     first_eligible_hits,
     landings,
-    pages_viewed,
     with_url,
 )
 from shoplens.plans import sqltext as q
-from shoplens.sources.tables import load_shop
+from shoplens.sources.tables import ShopTables, load_shop
 
 
-def _january_2014_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_shop(spark, tables_dir)
+def january_2014_landings(t: ShopTables) -> DataFrame:
+    """First hit id, landing page and ``bounced`` of each January 2014 session with hits."""
     cohort = t.sessions.where(between_closed("created_at", "2014-01-01", "2014-02-01"))
-    return landings(t.pageviews, cohort)
+    return landings(t.pageviews, cohort).select(SESSION, "min_pageview_id", "landing_page", "bounced")
 
 
 _JANUARY_2014_LANDINGS = f"""{q.SESSIONS}, {q.PAGEVIEWS},
@@ -83,7 +83,7 @@ SELECT pageview_url, COUNT(DISTINCT website_session_id) AS sessions FROM p GROUP
 
 def session_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First hit id and its URL for each January 2014 session with hits."""
-    return _january_2014_landings(spark, tables_dir).select(SESSION, "min_pageview_id", "landing_page")
+    return january_2014_landings(load_shop(spark, tables_dir)).select(SESSION, "min_pageview_id", "landing_page")
 
 
 SESSION_LANDING_PAGES_SQL = f"""
@@ -112,10 +112,8 @@ FROM f JOIN p ON p.website_pageview_id = f.first_id GROUP BY 1
 
 def bounced_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """January 2014 sessions that viewed exactly one distinct hit, with their landing page."""
-    landed = _january_2014_landings(spark, tables_dir)
-    return landed.where(F.col("pages_viewed") == 1).select(
-        SESSION, "landing_page", F.col("pages_viewed").alias("count_of_pages_viewed")
-    )
+    landed = january_2014_landings(load_shop(spark, tables_dir))
+    return landed.where("bounced").select(SESSION, "landing_page", F.lit(1).cast("long").alias("count_of_pages_viewed"))
 
 
 BOUNCED_SESSIONS_SQL = f"""
@@ -126,11 +124,11 @@ SELECT website_session_id, landing_page, pages_viewed AS count_of_pages_viewed F
 
 def session_bounce_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every January 2014 landed session, with its id repeated when it bounced."""
-    landed = _january_2014_landings(spark, tables_dir)
+    landed = january_2014_landings(load_shop(spark, tables_dir))
     return landed.select(
         "landing_page",
         SESSION,
-        F.when(F.col("pages_viewed") == 1, F.col(SESSION)).alias("bounced_website_session_id"),
+        F.when(F.col("bounced"), F.col(SESSION)).alias("bounced_website_session_id"),
     )
 
 
@@ -144,7 +142,7 @@ FROM l
 
 def bounce_rate_by_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, bounces and bounce rate per landing page, January 2014."""
-    landed = _january_2014_landings(spark, tables_dir)
+    landed = january_2014_landings(load_shop(spark, tables_dir))
     return bounce_summary(landed).withColumn("bounce_rate", rate("bounced_sessions", "sessions"))
 
 
@@ -164,7 +162,7 @@ def home_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pv = load_shop(spark, tables_dir).pageviews
     home = first_eligible_hits(pv, before("created_at", "2012-06-14")).where(F.col("landing_page") == "/home")
-    landed = home.join(pages_viewed(pv, home), SESSION)
+    landed = home.join(bounces(pv, home), SESSION)
     return bounce_summary(landed).withColumn("bounced_rate", rate("bounced_sessions", "sessions"))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.facts import attach_orders
-from shoplens.operators.pages import hits_of, landings, step_flags
+from shoplens.operators.pages import bounces, hits_of, landings, step_flags
 from shoplens.operators.paths import anchor_bounds, next_page, with_followed
 from shoplens.operators.visitors import first_return_gaps, repeat_pairs
 from shoplens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
@@ -57,6 +57,14 @@ def test_landing_and_bounce(shop):
     ]
 
 
+def test_a_visit_bounced_if_all_its_hits_are_copies_of_one(shop):
+    sessions, pageviews, _ = shop
+    twice = pageviews.unionByName(pageviews)
+    landed = landings(twice, sessions)
+    assert rows(landed, "website_session_id", "bounced") == [(1, False), (2, True), (3, False), (4, False), (6, True)]
+    assert rows(bounces(twice, sessions), "website_session_id", "bounced") == rows(landed, "website_session_id", "bounced")
+
+
 def test_landing_uses_eligible_hits_but_bounce_counts_all(shop):
     _, pageviews, _ = shop
     landed = landings(pageviews, eligible=F.col("website_pageview_id") >= 302)

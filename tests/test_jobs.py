@@ -6,9 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import jobs, visitors
+from shoplens.plans import jobs, pages, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS
-from shoplens.sources.tables import SchemaMismatch, read_table, table_path
+from shoplens.sources.tables import SchemaMismatch, load_shop, read_table, table_path
 from tests.compare import assert_same_rows, canon_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -118,3 +118,27 @@ def test_report_job_writes_every_report(spark):
     assert counts["new_repeat_session_pairs"] == visitors.new_repeat_session_pairs(spark, folder).count()
     rerun = {r[0]: r[1] for r in jobs.write_reports(spark, folder, jobs.USERS, out).collect()}
     assert rerun == counts
+
+
+@pytest.mark.parametrize(
+    "step, reports",
+    [
+        (pages.january_2014_landings, [pages.session_landing_pages, pages.bounced_sessions, pages.session_bounce_detail, pages.bounce_rate_by_landing]),
+    ],
+)
+def test_reports_read_a_persisted_step(spark, step, reports):
+    folder = tables_dir("sf0.001")
+    kept = step(load_shop(spark, folder)).persist()
+    try:
+        for report in reports:
+            assert "InMemoryTableScan" in report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        kept.unpersist()
+
+
+def test_shared_steps_change_no_report_and_are_released(spark):
+    folder, report = tables_dir("sf0.01"), pages.bounce_rate_by_landing
+    out = scratch()
+    jobs.write_reports(spark, folder, [report], out, [pages.january_2014_landings])
+    assert "InMemoryTableScan" not in report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spark.read.parquet(f"{out}/{report.__name__}"), duck_for(folder), pages.BOUNCE_RATE_BY_LANDING_SQL)

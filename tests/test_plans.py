@@ -2,6 +2,7 @@
 one task), no cartesian products, and no Expand (multi-distinct row copying) in the session-grain reports."""
 
 import inspect
+import re
 
 import pytest
 
@@ -43,3 +44,13 @@ def test_session_grain_reports_have_no_expand(spark, report):
 def test_date_window_reaches_the_scan(spark):
     plan = physical_plan(traffic.weekly_source_sessions(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at,2012-08-22T00:00)" in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [pages.session_landing_pages, pages.bounced_sessions, pages.session_bounce_detail, pages.bounce_rate_by_landing, pages.home_bounce_rate, experiments.landing_test_bounce, experiments.landing_test_conversion],
+    ids=lambda r: r.__name__,
+)
+def test_bounce_reports_fold_visits_without_moving_each_hit(spark, report):
+    plan = physical_plan(report(spark, tables_dir("sf0.001")))
+    assert not re.search(r"keys=\[website_session_id#\d+L, website_pageview_id#\d+L\]", plan)
