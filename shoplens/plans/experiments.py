@@ -101,7 +101,8 @@ FROM arms LEFT JOIN o ON o.website_session_id = arms.website_session_id
 """
 
 
-def _landing_test_conversion(t: ShopTables) -> DataFrame:
+def landing_test_outcome(t: ShopTables) -> DataFrame:
+    """Sessions, orders and conversion rate per landing-test arm."""
     arms = attach_orders(_landing_test_arms(t).select(SESSION, "landing_page"), t.orders)
     return (
         arms.groupBy("landing_page")
@@ -112,7 +113,7 @@ def _landing_test_conversion(t: ShopTables) -> DataFrame:
 
 def landing_test_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, orders and conversion rate per landing-test arm."""
-    return _landing_test_conversion(load_shop(spark, tables_dir))
+    return landing_test_outcome(load_shop(spark, tables_dir))
 
 
 LANDING_TEST_CONVERSION_SQL = f"""
@@ -172,7 +173,7 @@ SELECT sessions_since_test FROM st
 def landing_test_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion lift of /lander-1 over /home times later gsearch nonbrand traffic; one row."""
     t = load_shop(spark, tables_dir)
-    conv = _landing_test_conversion(t)
+    conv = landing_test_outcome(t)
     rates = conv.agg(
         F.max(F.when(F.col("landing_page") == CONTROL_LANDER, F.col("conv_rate"))).alias("control_rate"),
         F.max(F.when(F.col("landing_page") == VARIANT_LANDER, F.col("conv_rate"))).alias("variant_rate"),

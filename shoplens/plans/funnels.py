@@ -195,13 +195,14 @@ def _lander_flags(t: ShopTables, steps: dict[str, str]) -> DataFrame:
     return flags.withColumn("segment", segment)
 
 
-def _lander_counts(t: ShopTables) -> DataFrame:
+def lander_counts(t: ShopTables) -> DataFrame:
+    """Funnel step counts per landing segment."""
     return _counts(_lander_flags(t, FUNNEL_STEPS), FUNNEL_STEPS, ["segment"])
 
 
 def funnel_counts_by_lander(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel step counts per landing segment in the /home against /lander-1 test period."""
-    return _lander_counts(load_shop(spark, tables_dir))
+    return lander_counts(load_shop(spark, tables_dir))
 
 
 _LANDER = f"""{q.SESSIONS}, {q.PAGEVIEWS},
@@ -235,7 +236,7 @@ SELECT CASE WHEN home = 1 THEN 'saw_homepage' WHEN lander = 1 THEN 'saw_custom_l
 
 def funnel_rates_by_lander(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel click rates per landing segment in the /home against /lander-1 test period."""
-    counts = _lander_counts(load_shop(spark, tables_dir))
+    counts = lander_counts(load_shop(spark, tables_dir))
     return _step_rates(counts, list(FUNNEL_STEPS), [f"{n}_click_rt" for n in RATE_NAMES], ["segment"])
 
 

@@ -353,7 +353,8 @@ def write_reports(spark: SparkSession, tables_dir: str, reports: list[Report], o
 
 def mid_course_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mid-course review: monthly trends, landing test, funnels by lander and billing test (11 tables)."""
-    return write_reports(spark, tables_dir, MID_COURSE, job_dir(spark, "mid_course_reports", tables_dir))
+    shared = [experiments.landing_test_outcome, funnels.lander_counts]
+    return write_reports(spark, tables_dir, MID_COURSE, job_dir(spark, "mid_course_reports", tables_dir), shared)
 
 
 def final_project_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import jobs, pages, visitors
+from shoplens.plans import experiments, funnels, jobs, pages, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import SchemaMismatch, load_shop, read_table, table_path
 from tests.compare import assert_same_rows, canon_rows
@@ -124,6 +124,8 @@ def test_report_job_writes_every_report(spark):
     "step, reports",
     [
         (pages.january_2014_landings, [pages.session_landing_pages, pages.bounced_sessions, pages.session_bounce_detail, pages.bounce_rate_by_landing]),
+        (experiments.landing_test_outcome, [experiments.landing_test_conversion, experiments.landing_test_lift]),
+        (funnels.lander_counts, [funnels.funnel_counts_by_lander, funnels.funnel_rates_by_lander]),
     ],
 )
 def test_reports_read_a_persisted_step(spark, step, reports):
