@@ -189,6 +189,15 @@ GROUP BY ALL
 """
 
 
+def _write_buckets(rows: DataFrame, target: str) -> None:
+    """Replace the buckets of ``rows`` at ``target``.
+
+    A writing task sorts its rows by bucket. Rows are rebalanced first, so that a task gets a part of bounded size
+    instead of all that its share of the visits unpacks to.
+    """
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+
+
 def merge_session_facts(spark: SparkSession, tables_dir: str, target: str, buckets: int = FACT_BUCKETS) -> DataFrame:
     """Write or merge the session fact table at ``target`` and return its content.
 
@@ -200,7 +209,7 @@ def merge_session_facts(spark: SparkSession, tables_dir: str, target: str, bucke
     fresh = session_fact_rows(spark, tables_dir).withColumn("bucket", F.pmod(F.xxhash64(SESSION), F.lit(buckets)))
     writer_conf = "spark.sql.sources.partitionOverwriteMode"
     if not table_exists(spark, target):
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        _write_buckets(fresh, target)
     else:
         stored = spark.read.parquet(target)
         cols = [c for c in fresh.columns if c not in (SESSION, "bucket")]
@@ -216,7 +225,7 @@ def merge_session_facts(spark: SparkSession, tables_dir: str, target: str, bucke
             previous = spark.conf.get(writer_conf)
             spark.conf.set(writer_conf, "dynamic")
             try:
-                fresh.where(F.col("bucket").isin(changed)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+                _write_buckets(fresh.where(F.col("bucket").isin(changed)), target)
             finally:
                 spark.conf.set(writer_conf, previous)
     return spark.read.parquet(target).drop("bucket")

@@ -96,6 +96,15 @@ def test_session_facts_merge_converges(spark):
     assert canon_rows(again.collect()) == want
 
 
+def test_session_facts_write_each_bucket_in_one_piece(spark):
+    """However many tasks the visits were read in: each of them would have to sort its rows for all buckets."""
+    src, target = scratch(), os.path.join(scratch(), "session_facts")
+    for name in ("website_sessions", "shop_orders"):
+        read_table(spark, tables_dir("sf0.001"), name).repartition(4).write.parquet(table_path(src, name))
+    jobs.merge_session_facts(spark, src, target, buckets=3)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(target) for f in files) == 3
+
+
 def _duck_subset(folder):
     import duckdb
 
