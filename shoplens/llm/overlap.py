@@ -3,12 +3,14 @@
 A document is the set of its distinct shingles, lower-cased. Two are linked when they share at least 75% of the
 shingles that either has. Equal sets are one class from the start.
 
-A shingle is shared if two classes have it. A class can only have a partner if three quarters of its shingles
-are shared, which leaves few. Their shared shingles are put in one order, and the first ones, which any two
-partners must have in common, say which classes have to be compared: each shingle's list of classes gathers
-at its smallest member. A class that overlaps this member enough is linked. The others search the
-whole gathering for their T-occurrence threshold: short inverted lists are merged and counted, and the
-longest ones are only probed for the candidates that the merge leaves (DivideSkip).
+A shingle is shared if two classes have it. Partners share so much that some of it lies among the first third of
+their shingles in any common order, so only this third of every text is exchanged at first. The few classes that
+share enough of it exchange all their shingles, and those of which three quarters are shared remain. Their shared
+shingles are put in one order, common ones last, and the first ones, which any two partners must have in common,
+say which classes have to be compared: each shingle's list of classes gathers at its smallest member. A class that
+overlaps this member enough is linked. The others search the whole gathering for their T-occurrence threshold: short
+inverted lists are merged and counted, and the longest ones are only probed for the candidates that the merge leaves
+(DivideSkip).
 
 Shingles travel as sorted 48-bit fingerprints. What is shared within a task is answered there, and gatherings
 are searched in blocks, so that neither a common line nor a large group of near copies fills one task. Texts
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,10 @@ PERCENT = 75
 #: Bytes of text whose shingles meet in one group, and classes that one search indexes.
 GROUP_BYTES = 12 << 20
 BLOCK = 2048
+#: Length of the list of most common shingles. Any list gives the same links; a longer one saves comparisons.
+COMMON = 1 << 16
+#: Marks for the texts that exchange all their shingles, in blocks of bits. Two texts on one mark cost work, not links.
+MARKS, MARK_BLOCK = 1 << 25, 1 << 20
 _LOW, _SHORT = np.uint64(32), np.uint64(16)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -80,19 +86,48 @@ def _unplaned(data: bytes, n: int, kind: str) -> np.ndarray:
 SENT = pa.schema([("group", pa.int64()), ("n", pa.int64()), ("known", pa.bool_()), ("prints", pa.binary()), ("owners", pa.binary()), ("classes", pa.binary()), ("sizes", pa.binary())])
 
 
-def _send(groups: int):
-    """Task that sends every shingle of its classes to the group of its fingerprint."""
-    many = np.uint64(groups)
+def least_common(n):
+    """Shingles that a set of ``n`` shares with any partner, whatever the partner's size."""
+    return -(-PERCENT * n // 100)
+
+
+def least_early(n):
+    """How many of the first ``early(n)`` shingles of a set of ``n`` are shared if it has a partner."""
+    return np.maximum(1, least_common(n) // 8)
+
+
+def early(n):
+    """How many shingles of a set of ``n`` are looked at first.
+
+    Let two partners share s shingles. The k-th of these in order has s - k behind it, so it is among the first
+    n - s + k of either set, and s is at least ``least_common`` of the larger one.
+    """
+    return n - least_common(n) + least_early(n)
+
+
+def _send(groups: int, marks: np.ndarray | None):
+    """Task that sends the early shingles of its classes, or all those of marked texts, to the groups of their fingerprints."""
+    many, early_only = np.uint64(groups), marks is None
+
+    def marked(batches):
+        for batch in batches:
+            at = batch.column("mark").to_numpy()
+            yield batch if early_only else batch.filter(pa.array((marks[at >> 3] >> (at & 7) & 1).astype(bool)))
 
     def work(batches):
-        for batch in bounded(batches, "text", 4 * STEP_BYTES):
+        for batch in bounded(marked(batches), "text", 4 * STEP_BYTES):
             hashes, owners, classes = shingles(batch.column("text"))
             if not len(hashes):
                 continue
             sizes = np.bincount(owners, minlength=len(classes)).astype("<i4")
             first = np.zeros(len(classes), bool)
             first[np.unique(classes, return_index=True)[1]] = True  # equal sets count once
-            hashes, owners = hashes[first[owners]], owners[first[owners]]
+            chosen = first[owners]
+            if early_only:
+                chosen &= np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners] < early(sizes)[owners]
+            hashes, owners = hashes[chosen], owners[chosen]
+            if early_only:
+                hashes = mix(hashes)  # early ones are small, and groups are ranges
             order = np.argsort(hashes, kind="stable")
             hashes, owners = hashes[order], owners[order]
             group = (((hashes >> _LOW) * many + ((hashes & np.uint64(0xFFFFFFFF)) * many >> _LOW)) >> _LOW).astype(np.int64)
@@ -157,6 +192,14 @@ def _shared(key: tuple[pa.Scalar, ...], table: pa.Table, groups: int) -> pa.Tabl
     return pa.table({"to": pa.array(goals, pa.int64())} | {name: pa.array(cut(*c), pa.binary()) for name, c in columns.items()})
 
 
+def _with_early_partners(table: pa.Table) -> pa.Table:
+    """Classes of which enough early shingles are shared."""
+    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    classes, first, place = np.unique(joined("classes", np.int64), return_index=True, return_inverse=True)
+    shared = np.bincount(place, joined("counts", "<i4"), len(classes))
+    return pa.table({"class": classes[shared >= least_early(joined("sizes", "<i4")[first])]})
+
+
 def _sets_with_partners(table: pa.Table) -> pa.Table:
     """Classes of which enough shingles are shared, with those shingles in order."""
     joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
@@ -184,7 +227,7 @@ def search(index: list[np.ndarray], sizes: np.ndarray, query: np.ndarray, n: int
     rows, starts, keys = lists or inverted(index)
     at = np.searchsorted(keys, query)
     at = at[(at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == query)] if len(keys) else at[:0]
-    least = -(-PERCENT * n // 100)  # a partner shares so many shingles, whatever its size
+    least = least_common(n)
     if len(at) < least:
         return np.zeros(0, np.int64)
     lengths = starts[at + 1] - starts[at]
@@ -241,20 +284,84 @@ def _search_other(left: pa.Table, right: pa.Table) -> pa.Table:
     return _forest(left, right) if len(left) and len(right) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
 
-def links(docs: DataFrame) -> DataFrame:
-    """``(a, b)`` classes that overlap enough, such that all that are linked are connected."""
-    groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
-    sent = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(_send(groups), "group long, n long, known boolean, prints binary, owners binary, classes binary, sizes binary")
+def _first_shingles(common: np.ndarray):
+    """Task that lists those shared shingles of each class of which any partner has one, ``common`` ones last.
+
+    Unshared shingles come first in the order; these are the shared ones among the first n - least + 1.
+    """
+
+    def work(batches):
+        for batch in batches:
+            lists, sizes = batch.column("ids"), batch.column("n").to_numpy()
+            ids, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            owners = np.repeat(np.arange(len(counts)), counts)
+            ids = ids[np.lexsort((ids, np.isin(ids, common), owners))]
+            first = np.arange(len(ids)) - (np.cumsum(counts) - counts)[owners] <= (counts - least_common(sizes))[owners]
+            yield pa.RecordBatch.from_arrays([batch.column("class").take(pa.array(owners[first])), pa.array(ids[first])], ["class", "id"])
+
+    return work
+
+
+def _exchanged(docs: DataFrame, size: int, marks: np.ndarray | None) -> DataFrame:
+    """Shared shingles among all those of marked texts, or among the early ones of all texts; ``size`` is the bytes of text they stand for."""
+    groups = size // GROUP_BYTES + 1
+    texts = docs.select(F.col("text").cast("binary").alias("text"), _mark(F.xxhash64("text")))
+    sent = texts.mapInArrow(_send(groups, marks), "group long, n long, known boolean, prints binary, owners binary, classes binary, sizes binary")
 
     def shared_of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _shared(key, table, groups)
 
-    shared = sent.groupBy("group").applyInArrow(shared_of, SHARED)
-    sets = staged(shared.groupBy("to").applyInArrow(_sets_with_partners, "class long, n long, ids array<long>"), "overlap-sets")
-    least = F.ceil(F.col("n") * PERCENT / 100)
+    return sent.groupBy("group").applyInArrow(shared_of, SHARED)
+
+
+def _mark(text_hash: Column) -> Column:
+    return F.pmod(text_hash, F.lit(MARKS)).cast("long").alias("mark")
+
+
+def _mark_block(table: pa.Table) -> pa.Table:
+    at, bits = table.column("mark").to_numpy(), np.zeros(MARK_BLOCK, bool)
+    bits[at % MARK_BLOCK] = True
+    return pa.table({"block": at[:1] // MARK_BLOCK, "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    # Unshared shingles come first in the common order; these are the shared ones among the first n - least + 1.
-    first = sets.select("class", F.explode(F.slice("ids", 1, (F.size("ids") - least + 1).cast("int"))).alias("id"))
+
+def _marks(text_hashes: DataFrame) -> np.ndarray:
+    """Bits of the marks of all ``text_hash``: few megabytes, however many there are."""
+    marks = text_hashes.select(_mark(F.col("text_hash"))).distinct().groupBy(F.floor(F.col("mark") / MARK_BLOCK))
+    out = np.zeros((MARKS // MARK_BLOCK, MARK_BLOCK // 8), np.uint8)
+    for r in marks.applyInArrow(_mark_block, "block long, bits binary").collect():
+        out[r.block] = np.frombuffer(r.bits, np.uint8)
+    return out.ravel()
+
+
+def _common(sets: DataFrame) -> np.ndarray:
+    """The shingles that most sets have, at most ``COMMON``."""
+    times = sets.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("times"))
+    times = staged(times.where("times > 2"), "overlap-times")
+    # Counts in steps of about a tenth keep the list of steps short.
+    step = F.floor(F.log("times") * 10)
+    least, total = None, 0
+    for r in times.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += r["count"]
+        if total > COMMON:
+            break
+        least = r.step
+    return np.array([r.id for r in times.where(step >= least).select("id").collect()] if least is not None else [], np.int64)
+
+
+def links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``(a, b)`` classes that overlap enough, such that all that are linked are connected.
+
+    ``members`` has the ``class``, ``text_hash`` and ``n_bytes`` of every document.
+    """
+    size = members.agg(F.sum("n_bytes")).first()[0] or 0
+    likely = _exchanged(docs, size // 3, None).drop("ids").groupBy("to").applyInArrow(_with_early_partners, "class long")
+    texts = members.groupBy("class").agg(F.min("text_hash").alias("text_hash"), F.sum("n_bytes").alias("n_bytes"))
+    texts = staged(texts.join(likely, "class").select("text_hash", "n_bytes"), "overlap-likely")
+    marks = _marks(texts)
+    by_chance = int(size * np.bitwise_count(marks).sum() / MARKS)
+    shared = _exchanged(docs, (texts.agg(F.sum("n_bytes")).first()[0] or 0) + by_chance, marks)
+    sets = staged(shared.groupBy("to").applyInArrow(_sets_with_partners, "class long, n long, ids array<long>"), "overlap-sets")
+    first = sets.mapInArrow(_first_shingles(_common(sets)), "class long, id long")
     heads = first.groupBy("id").agg(F.min("class").alias("head"), F.max("class").alias("last")).where("head < last")
     near = staged(first.join(heads, "id").select("head", "class").where("class != head").distinct(), "overlap-near")
 
@@ -286,9 +393,9 @@ def links(docs: DataFrame) -> DataFrame:
 def grouped(docs: DataFrame, out: str) -> DataFrame:
     """Rows ``doc_id`` and struct ``out`` of ``n_shingles``, ``component`` and ``text_hash``. Components are equal for
     documents that are linked, directly or through others, and null for a document without shingles."""
-    members = annotated(docs.select("doc_id", "text"), out, SETS, _sets).select("doc_id", F.xxhash64("text").alias("text_hash"), f"{out}.*")
+    members = annotated(docs.select("doc_id", "text"), out, SETS, _sets).select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("n_bytes"), f"{out}.*")
     members = staged(members, "overlap-members")
-    roots = components(links(docs))
+    roots = components(links(docs, members))
     joined = members.join(roots, members["class"] == roots["node"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "class"))
     return joined.select("doc_id", F.struct("n_shingles", component.alias("component"), "text_hash").alias(out))

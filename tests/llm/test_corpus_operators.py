@@ -88,6 +88,34 @@ def test_near_copies_without_id(spark):
     assert len(kept) == 2 and {tuple(r) for r in kept} == set(rows[2:])
 
 
+def test_common_passage_brings_no_texts_together(spark, monkeypatch):
+    # Made-up pairs of near copies; every text ends with the same passage.
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [" ".join(f"w{pair}x{i}" for i in range(100)) + more + passage for pair in range(30) for more in (" ", " more ")]
+    written = {}
+
+    def staged(frame, name):
+        written[name] = overlap_staged(frame, name)
+        return written[name]
+
+    overlap_staged = overlap.staged
+    monkeypatch.setattr(overlap, "staged", staged)
+    found = overlap.grouped(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "sets").collect()
+    component = {r.doc_id: r.sets.component for r in found}
+    assert len(set(component.values())) == 30 and all(component[i] == component[i + 1] for i in range(0, 60, 2))
+    assert written["overlap-placed"].count() == 60
+
+
+def test_partners_share_early_shingles():
+    for n in range(1, 250):
+        for m in range(1, n + 1):
+            common = next((s for s in range(m * 3 // 4, m + 1) if overlap.enough(s, n, m)), None)
+            if common:  # in the worst case all that is not shared comes first
+                shared = overlap.least_early(n)
+                assert shared >= overlap.least_early(m)
+                assert n - common + shared <= overlap.early(n) <= n and m - common + shared <= overlap.early(m) <= m
+
+
 def test_search_probes_long_lists():
     draw = np.random.default_rng(3)
     base = np.sort(draw.choice(10_000, 60, False))
