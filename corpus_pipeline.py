@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece of every document, and its place in a sequence of 1024 tokens."""
-    return packing.packed(packing.tokenized(docs))
+    return packing.packed_texts(docs)
 
 
 STAGES = [

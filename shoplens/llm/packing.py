@@ -16,7 +16,7 @@ import base64
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +46,8 @@ def encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE) -> DataFrame:
-    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and the ``ids``
-    themselves (little-endian 32-bit).
-
-    ``ranks`` is the vocabulary's rank file on every executor; default: the one in ``TOKENIZER_DIR``.
-    """
-
+def _cut(ranks: str | None, length: int):
+    """Task that turns texts into the pieces of ``tokenized``."""
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches):
@@ -69,8 +64,21 @@ def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE)
             kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
+    return cut
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+
+def tokenized(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE) -> DataFrame:
+    """Pieces of ``docs``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and the ``ids``
+    themselves (little-endian 32-bit).
+
+    ``ranks`` is the vocabulary's rank file on every executor; default: the one in ``TOKENIZER_DIR``.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
+    return _texts(docs).mapInArrow(_cut(ranks, length), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def fillers(gap: int, left: np.ndarray) -> Iterator[tuple[int, ...]]:
@@ -140,13 +148,16 @@ def places(made: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(runs), np.int64).reshape(-1, 4).T
 
 
-def _numbered(pieces: DataFrame, length: int) -> DataFrame:
-    """``pieces``, written, with the ``_task`` that wrote each and its ``_nth`` place among equal lengths there."""
-    names = [*pieces.columns, "_task", "_nth"]
+def _numbered(rows: DataFrame, pieces: T.StructType, length: int, made: Callable = iter) -> DataFrame:
+    """Pieces, written, with the ``_task`` that wrote each and its ``_nth`` place among equal lengths there.
+
+    ``made`` turns batches of ``rows`` into batches of ``pieces``.
+    """
+    names = [*pieces.names, "_task", "_nth"]
 
     def number(batches):
         task, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
-        for batch in batches:
+        for batch in made(batches):
             sizes = batch.column("length").to_numpy()
             order = np.argsort(sizes, kind="stable")
             ranked, nth = sizes[order], np.empty(len(sizes), np.int64)
@@ -154,18 +165,29 @@ def _numbered(pieces: DataFrame, length: int) -> DataFrame:
             seen += np.bincount(sizes, minlength=length + 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), task)), pa.array(nth)], names)
 
-    schema = T.StructType([*pieces.schema.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
-    return staged(pieces.mapInArrow(number, schema), "pack-pieces")
+    schema = T.StructType([*pieces.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
+    return staged(rows.mapInArrow(number, schema), "pack-pieces")
 
 
 def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     """``pieces`` (``doc_id``, ``piece``, ``start``, ``length`` and others) with ``sequence_id`` and ``offset``."""
-    written = _numbered(pieces, length)
+    return _placed(_numbered(pieces, pieces.schema, length), pieces.schema, length)
+
+
+def packed_texts(docs: DataFrame, ranks: str | None = None, length: int = SEQUENCE) -> DataFrame:
+    """The rows of ``packed(tokenized(docs))``. The Python process that makes the pieces also numbers them: two in a
+    row would each stay in the executor's memory for the jobs that follow."""
+    pieces = tokenized(docs, ranks, length).schema
+    return _placed(_numbered(_texts(docs), pieces, length, _cut(ranks, length)), pieces, length)
+
+
+def _placed(written: DataFrame, pieces: T.StructType, length: int) -> DataFrame:
+    """Numbered ``pieces`` with their places."""
     sizes = staged(written.groupBy("length", "_task").count(), "pack-sizes")
     counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most ``length`` rows
     runs, firsts, sequences, offsets = places(plan(counts, length))
     keys = runs << 48 | firsts
-    names = [*pieces.columns, "sequence_id", "offset"]
+    names = [*pieces.names, "sequence_id", "offset"]
 
     def place(batches):
         for batch in batches:
@@ -176,11 +198,11 @@ def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_task")) - F.col("count")
     ranked = written.join(sizes.select("length", "_task", before.alias("_before")), ["length", "_task"])
-    schema = T.StructType([*pieces.schema.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
-    return ranked.select(*pieces.columns, (F.col("_before") + F.col("_nth")).alias("_number")).mapInArrow(place, schema)
+    schema = T.StructType([*pieces.fields, *(T.StructField(c, T.LongType()) for c in names[-2:])])
+    return ranked.select(*pieces.names, (F.col("_before") + F.col("_nth")).alias("_number")).mapInArrow(place, schema)
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document, and the checksum of the ids placed there."""
-    rows = packed(tokenized(documents(spark, tables_dir)))
+    rows = packed_texts(documents(spark, tables_dir))
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -247,6 +247,16 @@ def test_sequences_hold_the_tokens_of_the_texts(spark, docs):
     assert texts == Counter(r.text or "" for r in docs.collect() if r.doc_id not in (None, 7))
 
 
+def test_one_python_process_makes_and_numbers_pieces(spark, docs, monkeypatch):
+    plans = []
+    write = packing.staged
+    monkeypatch.setattr(packing, "staged", lambda frame, name: plans.append(frame._jdf.queryExecution().executedPlan().toString()) or write(frame, name))
+    rows = corpus_pipeline.sequences(spark, docs, "")
+    plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    assert [p.count("MapInArrow") for p in plans] == [1, 0, 1]
+    assert sorted(map(str, rows.drop("sequence_id", "offset").collect())) == sorted(map(str, packing.tokenized(docs).collect()))
+
+
 def test_packing_plan_uses_every_piece():
     draw = random.Random(2)
     for _ in range(30):
