product_reports: compute the steps that several reports share once

Symptom: The job scanned and folded the hit log again for each of its path, cart and funnel reports.
Evidence: Over 0.10 GB it read 102,600,647 rows. The pages after /products, the cart outcomes and the product-page steps were computed once per report that uses them, and the product-page hits were found anew each time.
Fix: These four steps are persisted while the reports are written. Shared steps are now kept on disk in every report job, because they grow with the log and would take memory from the reports; for landing_page_reports and mid_course_reports the cost of this was not measured.
Effect: at 1 GB of input CPU 1326 -> 1053 s, shuffle 4.11 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 5.25 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 5671 -> 3700 s, shuffle 32.75 -> 23.44 GB, spill 0.00 -> 0.00 GB, read 66.32 -> 29.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1280 -> 680 MB; with hot keys, at 1 GB of input CPU 2590 -> 1688 s, shuffle 4.97 -> 2.99 GB, spill 0.07 -> 0.07 GB, read 10.75 -> 5.19 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 1040 -> 940 MB.

@@ -257,14 +257,15 @@ def product_anchor_hits(t: ShopTables) -> DataFrame:
     return hits.withColumn("product_seen", label)
 
 
-def _product_flags(t: ShopTables) -> DataFrame:
+def product_flags(t: ShopTables) -> DataFrame:
+    """Per session and product page seen in early 2013: the steps that followed."""
     anchors = anchor_bounds(product_anchor_hits(t), ["product_seen"])
     return with_followed(anchors, t.pageviews, PRODUCT_STEPS)
 
 
 def product_funnel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steps reached after each product page, per session and product, early 2013."""
-    flags = _product_flags(load_shop(spark, tables_dir))
+    flags = product_flags(load_shop(spark, tables_dir))
     return flags.select(SESSION, "product_seen", *[F.col(f"{s}_after").alias(f"{s}_made_it") for s in PRODUCT_STEPS])
 
 
@@ -287,7 +288,7 @@ SELECT * FROM pf
 
 
 def _product_counts(t: ShopTables) -> DataFrame:
-    flags = _product_flags(t)
+    flags = product_flags(t)
     return flags.groupBy("product_seen").agg(
         F.count("*").alias("sessions"), *[F.sum(f"{s}_after").cast("long").alias(f"to_{s}") for s in PRODUCT_STEPS]
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -344,11 +345,12 @@ def write_reports(spark: SparkSession, tables_dir: str, reports: list[Report], o
     """Write each report to ``<out_dir>/<report name>`` (replacing earlier output); return (report, row_count).
 
     ``shared`` steps are persisted while the reports are written: Spark reads a persisted result wherever a report's
-    plan contains the same step, so the log is folded once for all of them.
+    plan contains the same step, so the log is folded once for all of them. They grow with the log and are kept on
+    disk, which leaves the memory to the reports.
     """
     counts = []
     tables = load_shop(spark, tables_dir)
-    kept = [step(tables).persist() for step in shared]
+    kept = [step(tables).persist(StorageLevel.DISK_ONLY) for step in shared]
     try:
         for report in reports:
             target = f"{out_dir}/{report.__name__}"
@@ -394,7 +396,8 @@ def funnel_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product sales, launches, product-page paths and funnels, cross-selling and refunds (17 tables)."""
-    return write_reports(spark, tables_dir, PRODUCTS, job_dir(spark, "product_reports", tables_dir))
+    shared = [funnels.product_anchor_hits, funnels.product_flags, paths.next_after_products, paths.cart_outcomes]
+    return write_reports(spark, tables_dir, PRODUCTS, job_dir(spark, "product_reports", tables_dir), shared)
 
 
 def user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

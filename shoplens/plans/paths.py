@@ -68,7 +68,8 @@ FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id GROUP BY 1
 """
 
 
-def _next_after_products(t: ShopTables) -> DataFrame:
+def next_after_products(t: ShopTables) -> DataFrame:
+    """Per session and period around the 2013-01-06 launch that saw /products: ``next_url``, the page right after it."""
     hits = t.pageviews.where((F.col(URL) == "/products") & between_open("created_at", "2012-10-06", "2013-04-06"))
     anchors = anchor_bounds(hits.withColumn("time_period", split_period("created_at", "2013-01-06")), ["time_period"])
     return next_page(anchors, t.pageviews, ["time_period"])
@@ -76,7 +77,7 @@ def _next_after_products(t: ShopTables) -> DataFrame:
 
 def session_next_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page visited right after /products per session and period around the 2013-01-06 launch."""
-    nxt = _next_after_products(load_shop(spark, tables_dir))
+    nxt = next_after_products(load_shop(spark, tables_dir))
     return nxt.select("time_period", SESSION, F.col("next_url").alias("next_page_view_url"))
 
 
@@ -100,7 +101,7 @@ SELECT * FROM np
 
 def next_page_pre_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of /products sessions clicking on, and to which product, before and after 2013-01-06."""
-    nxt = _next_after_products(load_shop(spark, tables_dir))
+    nxt = next_after_products(load_shop(spark, tables_dir))
     nu = F.col("next_url")
     counts = nxt.groupBy("time_period").agg(
         F.count("*").alias("sessions"),
@@ -178,7 +179,8 @@ GROUP BY 1, 2
 """
 
 
-def _cart_outcomes(t: ShopTables) -> DataFrame:
+def cart_outcomes(t: ShopTables) -> DataFrame:
+    """Per cart session and period around 2012-09-25: whether it clicked on, and its orders, items and revenue."""
     hits = t.pageviews.where((F.col(URL) == "/cart") & between_closed("created_at", "2012-08-25", "2012-10-25"))
     anchors = anchor_bounds(hits.withColumn("time_period", split_period("created_at", "2012-09-25")), ["time_period"])
     followed = with_followed(anchors, t.pageviews)
@@ -194,7 +196,7 @@ def _cart_outcomes(t: ShopTables) -> DataFrame:
 
 def cart_session_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cart session and period (Aug-Oct 2012): clicked on from the cart, orders, items and revenue."""
-    return _cart_outcomes(load_shop(spark, tables_dir))
+    return cart_outcomes(load_shop(spark, tables_dir))
 
 
 _CART = f"""{q.PAGEVIEWS}, {q.ORDERS},
@@ -218,7 +220,7 @@ SELECT * FROM co
 
 def cart_pre_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cart click-through, orders, products per order and revenue before and after 2012-09-25."""
-    outcomes = _cart_outcomes(load_shop(spark, tables_dir))
+    outcomes = cart_outcomes(load_shop(spark, tables_dir))
     sums = outcomes.groupBy("time_period").agg(
         F.count("*").alias("sessions"),
         F.sum("click_to_another_page").cast("long").alias("clickthroughs"),

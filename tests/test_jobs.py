@@ -2,11 +2,12 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import experiments, funnels, jobs, pages, visitors
+from shoplens.plans import experiments, funnels, jobs, pages, paths, visitors
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import SchemaMismatch, load_shop, read_table, table_path
 from tests.compare import assert_same_rows, canon_rows
@@ -135,6 +136,10 @@ def test_report_job_writes_every_report(spark):
         (pages.january_2014_landings, [pages.session_landing_pages, pages.bounced_sessions, pages.session_bounce_detail, pages.bounce_rate_by_landing]),
         (experiments.landing_test_outcome, [experiments.landing_test_conversion, experiments.landing_test_lift]),
         (funnels.lander_counts, [funnels.funnel_counts_by_lander, funnels.funnel_rates_by_lander]),
+        (funnels.product_anchor_hits, [paths.pages_after_anchor, funnels.product_funnel_flags]),
+        (funnels.product_flags, [funnels.product_funnel_flags, funnels.product_funnel_counts, funnels.product_funnel_rates]),
+        (paths.next_after_products, [paths.session_next_page, paths.next_page_pre_post]),
+        (paths.cart_outcomes, [paths.cart_session_outcomes, paths.cart_pre_post]),
     ],
 )
 def test_reports_read_a_persisted_step(spark, step, reports):
@@ -153,3 +158,25 @@ def test_shared_steps_change_no_report_and_are_released(spark):
     jobs.write_reports(spark, folder, [report], out, [pages.january_2014_landings])
     assert "InMemoryTableScan" not in report(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(spark.read.parquet(f"{out}/{report.__name__}"), duck_for(folder), pages.BOUNCE_RATE_BY_LANDING_SQL)
+
+
+def test_product_job_writes_what_each_report_gives_on_odd_rows(spark, monkeypatch):
+    """Repeated hits, unknown times, missing URLs and visits without an id give the same tables as each report alone."""
+    folder, out = scratch(), scratch()
+    at = lambda month, day: datetime(2013 if month < 6 else 2012, month, day)
+    hits = [
+        (1, at(2, 1), 1, "/products"), (2, at(2, 1), 1, " /The-Original-Mr-Fuzzy"), (2, at(2, 1), 1, " /The-Original-Mr-Fuzzy"), (3, None, 1, "/cart"),
+        (4, at(2, 2), 2, "/products"), (5, at(2, 2), 2, None), (6, at(2, 3), 3, "/the-forever-love-bear"), (7, None, 4, "/products"),
+        (8, at(9, 1), 5, "/cart"), (8, at(9, 1), 5, "/cart"), (9, at(9, 30), 5, "/cart"), (10, at(9, 30), 6, "/cart"), (11, at(9, 30), 6, "/shipping"),
+        (12, at(2, 4), None, "/products"), (13, at(2, 4), None, "/the-original-mr-fuzzy"), (14, at(9, 2), None, "/cart"),
+    ]
+    for name, schema in SHOP_SCHEMAS.items():
+        spark.createDataFrame(hits if name == "website_pageviews" else [], schema).write.parquet(table_path(folder, name))
+
+    monkeypatch.setattr(jobs, "job_dir", lambda *_: out)
+    counts = {r.report: r.row_count for r in jobs.product_reports(spark, folder).collect()}
+    assert list(counts) == [report.__name__ for report in jobs.PRODUCTS]
+    for report in jobs.PRODUCTS:
+        alone = canon_rows(report(spark, folder).collect())
+        assert canon_rows(spark.read.parquet(f"{out}/{report.__name__}").collect()) == alone, report.__name__
+        assert counts[report.__name__] == sum(alone.values())
