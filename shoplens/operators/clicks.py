page_view_times: drop automated visits after the hits are timed

Symptom: The report wrote 421 MB of shuffle for an input of 0.06 GB.
Evidence: Every hit moved four times: to fold copies, to measure its visit, to leave out automated visits and to find the next hit.
Fix: The length of a visit doesn't depend on copies, so scan tasks now send one row per visit for it. Automated visits leave after the hits are timed, when a hit is only its visit, page and seconds. The page of the next hit, which nothing read, is not looked up any more.
Effect: at 1 GB of input CPU 808 -> 602 s, shuffle 4.38 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.09 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 642 -> 504 MB; at 6 GB of input CPU 3468 -> 2554 s, shuffle 26.64 -> 14.96 GB, spill 0.45 -> 0.09 GB, read 7.23 -> 6.51 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 819 -> 550 s, shuffle 4.32 -> 2.35 GB, spill 0.09 -> 0.00 GB, read 1.18 -> 1.07 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 977 -> 621 MB.

@@ -16,12 +16,13 @@ from shoplens.operators.pages import HIT, SESSION
 RANGE = 1 << 16
 
 
-def with_next(hits: DataFrame, columns: list[str], width: int = RANGE) -> DataFrame:
-    """``hits`` (visit, hit id and ``columns``), copies once, with ``next_<column>`` of the visit's next higher hit id.
+def with_next(hits: DataFrame, columns: list[str], width: int = RANGE, kept: tuple[str, ...] = ()) -> DataFrame:
+    """``hits`` (visit, hit id, ``columns`` and ``kept``), copies once, with ``next_<column>`` of the visit's next higher hit id.
 
-    The next values are NULL for a visit's last hit, and ``is_last`` tells those from NULLs in the log.
+    The next values are NULL for a visit's last hit, and ``is_last`` tells those from NULLs in the log. Those of ``kept``
+    columns are not looked up.
     """
-    placed = hits.select(SESSION, HIT, *columns, F.floor(F.col(HIT) / width).alias("range"))
+    placed = hits.select(SESSION, HIT, *columns, *kept, F.floor(F.col(HIT) / width).alias("range"))
     unique = placed.repartition(SESSION, "range").dropDuplicates([SESSION, "range", HIT])
     inside = Window.partitionBy(SESSION, "range").orderBy(HIT)
     whole = F.struct(*columns)
@@ -29,4 +30,4 @@ def with_next(hits: DataFrame, columns: list[str], width: int = RANGE) -> DataFr
     ends = linked.where("next is null").withColumn("next", F.lead("opening").over(Window.partitionBy(SESSION).orderBy("range")))
     every = linked.where("next is not null").unionByName(ends)
     found = [F.col("next")[c].alias(f"next_{c}") for c in columns]
-    return every.select(SESSION, HIT, *columns, *found, F.isnull("next").alias("is_last"))
+    return every.select(SESSION, HIT, *columns, *kept, *found, F.isnull("next").alias("is_last"))

@@ -23,14 +23,16 @@ def page_of(url) -> Column:
     return clean_text(F.substring_index(url, "?", 1))
 
 
-def automated_visits(pageviews: DataFrame) -> DataFrame:
-    """Visits that lasted longer than ``LONGEST_VISIT``, with ``hits``, their number of distinct hits.
+def automated_visits(pageviews: DataFrame, counted: bool = True) -> DataFrame:
+    """Visits that lasted longer than ``LONGEST_VISIT``, if ``counted`` with ``hits``, their number of distinct hits.
 
-    Copies are folded by visit and hit first, which spreads a visit without an end over all tasks.
+    For that number, copies are folded by visit and hit first, which spreads a visit without an end over all tasks.
+    Copies don't change how long a visit lasted, so without it each scan task sends one row per visit.
     """
-    unique = pageviews.groupBy(SESSION, HIT).agg(F.min("created_at").alias("created_at"))
+    unique = pageviews.groupBy(SESSION, HIT).agg(F.min("created_at").alias("created_at")) if counted else pageviews
     spans = unique.groupBy(SESSION).agg(F.count("*").alias("hits"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
-    return spans.where(F.col("last") > F.col("first") + F.expr(LONGEST_VISIT)).select(SESSION, "hits")
+    automated = spans.where(F.col("last") > F.col("first") + F.expr(LONGEST_VISIT))
+    return automated.select(SESSION, "hits") if counted else automated.select(SESSION)
 
 
 def store_human_pageviews(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -67,12 +69,15 @@ def page_view_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A visit's last hit has no time, and neither has one next to an unknown or earlier time. Times are counted by page and
     second. A visit of a person ends within a day, so a page has at most 86,401 counts to add up.
+
+    Automated visits leave after the hits are timed: only hits with a time move for that join, with their page and seconds.
     """
     pageviews = load_shop(spark, tables_dir).pageviews
-    human = pageviews.join(automated_visits(pageviews), SESSION, "left_anti")
-    linked = with_next(human.withColumn("page", page_of(URL)), ["page", "created_at"])
-    timed = linked.where("next_created_at >= created_at").withColumn("seconds", F.timestamp_diff("SECOND", "created_at", "next_created_at"))
-    counts = timed.groupBy("page", "seconds").agg(F.count("*").alias("n"))
+    linked = with_next(pageviews.withColumn("page", page_of(URL)), ["created_at"], kept=("page",))
+    seconds = F.timestamp_diff("SECOND", "created_at", "next_created_at").alias("seconds")
+    timed = linked.where("next_created_at >= created_at").select(SESSION, "page", seconds)
+    human = timed.join(automated_visits(pageviews, counted=False), SESSION, "left_anti")
+    counts = human.groupBy("page", "seconds").agg(F.count("*").alias("n"))
     page = Window.partitionBy("page")
     ranked = counts.select("*", F.sum("n").over(page.orderBy("seconds")).alias("up_to"), F.sum("n").over(page).alias("all"))
     least = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("seconds")))

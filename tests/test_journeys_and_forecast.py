@@ -1,5 +1,6 @@
 """Clean hits, paths, page times, landing pages and forecasts on small made-up logs."""
 
+import re
 import tempfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -52,6 +53,16 @@ def test_page_times(spark):
     assert found == {"/home": (2, 10, DAY), "/a": (1, 4, 4)}
 
 
+def test_page_times_judge_visits_without_moving_each_hit(spark):
+    """Copies, missing URLs, hits without a visit and a visit over several ranges of ids count as ever."""
+    hits = [*HITS, (14, None, 0, "/home"), (15, None, 5, None), (16, 6, 0, None), (17, 6, 7, "/a"), (17, 6, 7, "/a"), (1 << 17, 6, 9, "/b")]
+    report = journeys.page_view_times(spark, shop(spark, hits=hits))
+    folds = re.findall(r"HashAggregate\(keys=\[website_session_id#\d+L, website_pageview_id#\d+L\]", report._jdf.queryExecution().executedPlan().toString())
+    assert not folds
+    found = {r.page: tuple(r)[1:] for r in report.collect()}
+    assert found == {"/home": (3, 10, DAY), "/a": (2, 2, 4), None: (1, 7, 7)}
+
+
 def test_paths_name_each_page_once(spark):
     folder = shop(spark, hits=HITS, orders=[(1, 2, "5.00"), (2, 2, "6.00"), (3, 99, "7.00")])
     found = {r.path: tuple(r)[1:] for r in journeys.visit_paths(spark, folder).collect()}
